@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankwise.session import materialize
+
 BUCKET_WIDTH = 256.0
 
 
@@ -33,7 +35,9 @@ def suffix_totals(
     over values rows (*keys, value, *weights) with the same keys and
     value >= rank. Queries without any such value get 0."""
     keys, weights = list(keys), list(weights)
-    vals = values.groupBy(*keys, "value").agg(*[F.sum(w).alias(w) for w in weights]).withColumn("u", _bucket(F.col("value"), width))
+    vals = materialize(
+        values.groupBy(*keys, "value").agg(*[F.sum(w).alias(w) for w in weights]).withColumn("u", _bucket(F.col("value"), width))
+    )
     top_bucket = vals.agg(F.max("u")).first()[0]
     levels = max(1, int(top_bucket or 0).bit_length())
     top = (1 << levels) - 1

@@ -13,18 +13,31 @@ from pyspark.sql import functions as F
 from rankwise.functions.text import clean_offer_text as clean_text_expr
 from rankwise.functions.text import parse_cutoff, strip_ws
 from rankwise.operators import prepare as prep
+from rankwise.session import materialize
 from rankwise.sources.sheets import CATEGORY_CODES, KEY_COLUMNS, rank_column, read_cutoff_sheet
 
 
+_PREPARED: dict[tuple[str, str], DataFrame] = {}
+
+
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned cutoffs table of the sheets in ``data_dir``."""
-    return prep.prepare_cutoffs(read_cutoff_sheet(spark, data_dir))
+    """The cleaned cutoffs table of the sheets in ``data_dir``.
+
+    Many jobs start from it, so within one application it is computed once
+    and kept as a checkpointed table in the shared checkpoint folder (or
+    persisted when none is configured), which also cuts the lineage back to
+    the raw sheets.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PREPARED:
+        _PREPARED[key] = materialize(prep.prepare_cutoffs(read_cutoff_sheet(spark, data_dir)))
+    return _PREPARED[key]
 
 
 def prepare_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (college, branch, location, cet_code): mean cutoff of every
     rank column across all yearly lines, gaps filled with column medians."""
-    return prepared(spark, data_dir)
+    return prep.prepare_cutoffs(read_cutoff_sheet(spark, data_dir))
 
 
 def average_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
