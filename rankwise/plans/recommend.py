@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import recommend as rec
-from rankwise.operators.batch import answer_requests
+from rankwise.operators.batch import BatchAnswer, answer_requests
 from rankwise.plans.cutoffs import prepared
 from rankwise.sources.sheets import KEY_COLUMNS, read_category_codes, read_rank_requests
 
@@ -60,10 +60,19 @@ def top_courses_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.top_courses_by_category(prepared(spark, data_dir))
 
 
-def batch_answer(spark: SparkSession, data_dir: str):
-    return answer_requests(
-        prepared(spark, data_dir), read_rank_requests(spark, data_dir), read_category_codes(spark, data_dir)
-    )
+_ANSWERS: dict[tuple[str, str], BatchAnswer] = {}
+
+
+def batch_answer(spark: SparkSession, data_dir: str) -> BatchAnswer:
+    """Answers and statuses for the request table; computed once per
+    application (the results are checkpointed), then shared by the jobs that
+    report on them."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _ANSWERS:
+        _ANSWERS[key] = answer_requests(
+            prepared(spark, data_dir), read_rank_requests(spark, data_dir), read_category_codes(spark, data_dir)
+        )
+    return _ANSWERS[key]
 
 
 def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,23 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that was planned into fewer splits than the
+    cluster has task slots (a small file of one row group), so the per-row
+    work after it runs in parallel. A large table already arrives in many
+    splits and is returned as it is."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_cutoff_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """All yearly sheet lines, stacked, every column as text.
 
     The stacked table already carries each line's ``year``.
     """
-    return as_text(spark.read.parquet(table_path(data_dir, "cutoff_sheet")))
+    return spread(as_text(spark.read.parquet(table_path(data_dir, "cutoff_sheet"))))
 
 
 def read_yearly_sheets(
@@ -78,4 +89,4 @@ def read_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_rank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicant requests as received, redelivered copies included."""
-    return spark.read.parquet(table_path(data_dir, "rank_requests"))
+    return spread(spark.read.parquet(table_path(data_dir, "rank_requests")))
