@@ -5,9 +5,10 @@ import pytest
 
 from conftest import sf_dir
 from oracle import assert_same
-from rankwise.plans import cutoffs, recommend
+from rankwise.plans import cutoffs, recommend, requests
 from rankwise.plans import cutoffs_sql as csql
 from rankwise.plans import recommend_sql as rsql
+from rankwise.plans import requests_sql as qsql
 
 CASES = [
     ("prepare_cutoffs", cutoffs.prepare_cutoffs, csql.PREPARE_CUTOFFS_SQL),
@@ -20,6 +21,8 @@ CASES = [
     ("recommend_courses", recommend.recommend_courses, rsql.RECOMMEND_COURSES_SQL),
     ("recommend_batch", recommend.recommend_batch, rsql.RECOMMEND_BATCH_SQL),
     ("request_status", recommend.request_status, rsql.REQUEST_STATUS_SQL),
+    ("eligible_offer_counts", requests.eligible_offer_counts, qsql.ELIGIBLE_OFFER_COUNTS_SQL),
+    ("eligible_locations", requests.eligible_locations, qsql.ELIGIBLE_LOCATIONS_SQL),
 ]
 
 
