@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,31 +33,33 @@ def build_session(master: str | None = None, app: str = "rankwise", **conf: str)
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, registered with
-    the context so that ``DataFrame.checkpoint`` writes there."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and every executor share, as named by
+    ``spark.checkpoint.dir``. A local session without the setting gets a new
+    temporary folder; a cluster without it is refused, because executors do
+    not see each other's disks."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="rankwise-shared-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path below the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-    With a checkpoint folder configured the rows are written there, so a lost
-    executor does not force recomputation from the sources; without one the
-    rows are persisted (memory, spilling to disk), which still survives
-    executor loss by recomputing the lost blocks.
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: the rows are written to the
+    shared folder, so a lost executor costs no recomputation and values that
+    depend on the order of rows stay as they are."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
