@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.llm import byte_bpe, inner_products, orc_tokens, packing, simhash, url_filter, word_tokens
+from rankwise.llm import byte_bpe, inner_products, language, orc_tokens, packing, pitman_yor, quality, simhash, url_filter, word_tokens
 from rankwise.session import new_path
 
 #: Ids per training sequence, and the id that ends a document in one.
@@ -40,6 +40,38 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def share(doc_id: str, parts: int) -> Column:
+    """A number below ``parts`` for each document, to hold some of them out."""
+    return F.crc32(F.col(doc_id).cast("string")) % parts
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a model that learned from nine
+    tenths of them, beside that of plain word counts."""
+    docs = table(spark, data_dir, "documents").withColumn("held_out", share("doc_id", 10) == 0)
+    scored = pitman_yor.score_texts(docs, F.col("held_out"))
+    return scored.withColumn("held_out", share("doc_id", 10) == 0).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labels of four fifths."""
+    docs = table(spark, data_dir, "documents").withColumn("held_out", share("doc_id", 5) == 0)
+    found = language.identify(language.learn(docs.filter(~F.col("held_out"))), "text")
+    return docs.select("doc_id", "held_out", found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", (share("doc_id", 3) == 1).alias("held_out"))
+    field = quality.learn(docs, table(spark, data_dir, "labels").filter(share("doc_id", 3) != 1))
+    scored = docs.select("doc_id", "held_out", quality.score(field, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the bytes
     that they decode to."""
