@@ -29,10 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id,
-    or one of them if its row is repeated. Rows without an id are kept."""
+    once if its row is repeated. Rows without an id stay, one for each text."""
     groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.NEAR_BITS)
     copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
