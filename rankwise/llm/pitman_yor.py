@@ -38,7 +38,10 @@ DISCOUNT, STRENGTH = 0.8, 1.0  # of every restaurant
 #: Words kept by a worker before it starts afresh, to bound its memory.
 KEPT_WORDS = 500_000
 END = 0x5851F42D4C957F2D  # stands for the end of a text, and for the word before the first
+DOCUMENTS = 6000  # packed together, at most 65536
 PACKED = "batch bigint, part int, common binary, data binary"
+#: A document's sums travel as whole numbers of these fractions: score, word-count score, known words.
+UNITS = np.array([1e7, 1e9, 1.0])
 #: Rows of sums: by context (customers, tables), by common word (customers in
 #: all contexts, tables there), and one row of totals each for words and the parent.
 CONTEXT, COMMON, WORDS, PARENT = range(4)
@@ -59,15 +62,17 @@ def word_hashes() -> WordHashes:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
+    """Compress arrays; equal bytes of neighbouring numbers stand together."""
     sizes = np.array([a.nbytes for a in arrays], dtype=np.int64)
-    return zstandard.compress(sizes.tobytes() + b"".join(a.tobytes() for a in arrays), 1)
+    planes = (np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T.tobytes() for a in arrays)
+    return zstandard.compress(sizes.tobytes() + b"".join(planes), 1)
 
 
 def unpack(data: bytes, *kinds: str) -> list[np.ndarray]:
-    raw = zstandard.decompress(data)
-    ends = 8 * len(kinds) + np.cumsum(np.frombuffer(raw, dtype=np.int64, count=len(kinds)))
-    starts = [8 * len(kinds), *ends[:-1]]
-    return [np.frombuffer(raw[a:b], dtype=kind) for a, b, kind in zip(starts, ends, kinds)]
+    raw = np.frombuffer(zstandard.decompress(data), dtype=np.uint8)
+    sizes = raw[: 8 * len(kinds)].view(np.int64)
+    parts = np.split(raw[8 * len(kinds) :], np.cumsum(sizes)[:-1])
+    return [np.ascontiguousarray(x.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel() for x, kind in zip(parts, kinds)]
 
 
 def deal(parts: int):
@@ -78,8 +83,8 @@ def deal(parts: int):
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for whole in batches:
-            for at in range(0, len(whole), 1 << 15):
-                docs, number = whole.slice(at, 1 << 15), number + 1
+            for at in range(0, len(whole), DOCUMENTS):
+                docs, number = whole.slice(at, DOCUMENTS), number + 1
                 held = np.asarray(docs["held_out"].to_numpy(zero_copy_only=False), dtype=bool)
                 docs = docs.take(pa.array(np.argsort(held, kind="stable")))
                 hashes = word_hashes().__getitem__
@@ -87,13 +92,13 @@ def deal(parts: int):
                 end = np.array([END], dtype=np.uint64)
                 tokens = np.concatenate([x for t in texts for x in (t, end)])
                 sizes = np.array([len(t) + 1 for t in texts])
-                before = np.concatenate([end, tokens[:-1]]) >> np.uint64(48)
+                before = (np.concatenate([end, tokens[:-1]]) >> np.uint64(48)).astype(np.uint16)
                 owner = np.repeat(np.arange(len(texts), dtype=np.uint16), sizes)
                 words, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
                 common = counts > max(64, len(tokens) // (4 * parts))
-                spread = np.where(common[which], before * np.uint64(0x9E3779B1), np.uint64(0))
-                part = (tokens + spread) % np.uint64(parts)
-                order = np.argsort(part.astype(np.int64) * len(words) + which, kind="stable")
+                tokens[common[which]] += before[common[which]] * np.uint64(0x9E3779B1)
+                part = (tokens % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part * len(words) + which, kind="stable")
                 part, which = part[order], which[order]
                 edges = np.searchsorted(part, np.arange(parts + 1))
                 common_words = pack(words[common])
@@ -102,7 +107,7 @@ def deal(parts: int):
                     cut = slice(edges[p], edges[p + 1])
                     own, runs = np.unique(which[cut], return_counts=True)
                     learned = np.array([len(held) - held.sum()])
-                    data = pack(words[own], runs.astype(np.uint32), before[order[cut]].astype(np.uint16), owner[order[cut]], learned)
+                    data = pack(words[own], runs.astype(np.uint32), before[order[cut]], owner[order[cut]], learned)
                     rows.append((number, int(p), None, data))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["batch", "part", "common", "data"])
 
@@ -159,8 +164,8 @@ class Share:
         self.words, which = np.unique(join([r[0] for _, r in rows], np.uint64), return_inverse=True)
         which = np.repeat(which, join([r[1] for _, r in rows], np.uint32))
         pairs = which * CONTEXTS + join([r[2] for _, r in rows], np.uint16)
-        self.batches = [b for b, _ in rows]
-        self.doc = np.repeat(np.arange(len(rows)) << 16, [len(r[3]) for _, r in rows]) + join([r[3] for _, r in rows], np.uint16)
+        self.batches, batch = np.unique(np.array([b for b, _ in rows], dtype=np.int64), return_inverse=True)
+        self.doc = np.repeat(batch << 16, [len(r[3]) for _, r in rows]) + join([r[3] for _, r in rows], np.uint16)
         learned = join([r[3] < r[4][0] for _, r in rows], bool)
         pairs, self.pair = np.unique(pairs, return_inverse=True)
         self.customers = np.bincount(self.pair, learned, minlength=len(pairs))
@@ -208,7 +213,7 @@ class Share:
             np.concatenate([contexts[0][used], seen[shared], [seen[own].sum(), ordered[own].sum()]]),
             np.concatenate([contexts[1][used], ordered[shared], [(seen[own] > 0).sum(), held[own].sum()]]),
         )
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["kind", "key", "a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, (int, int, float, float))], ["kind", "key", "a", "b"])
 
 
 def total(sums: DataFrame, common: np.ndarray) -> Totals:
@@ -247,7 +252,7 @@ def score_texts(
     # Documents' own rows are spread by batch, the others go to their part.
     place = F.when(F.col("part") < 0, F.xxhash64("batch")).otherwise(F.col("part"))
     packed = materialize(rows.mapInArrow(deal(parts), PACKED).repartition(parts // 4, place))
-    found = [np.frombuffer(zstandard.decompress(r["common"]), dtype=np.uint64)[1:] for r in packed.select("common").distinct().dropna().toLocalIterator()]
+    found = [unpack(r["common"], "<u8")[0] for r in packed.select("common").distinct().dropna().toLocalIterator()]
     common = np.unique(np.concatenate([np.empty(0, np.uint64), *found]))
     sums = "kind bigint, key bigint, a double, b double"
 
@@ -286,20 +291,22 @@ def score_texts(
         base = np.log10((own.seen + 0.1) / (settled.tokens + 0.1 * (settled.words + 1)))
         docs, which = np.unique(own.doc, return_inverse=True)
         by_doc = lambda values: np.bincount(which, values[own.pair], minlength=len(docs))
-        columns = by_doc(np.log10(likely)), by_doc(base[own.word]), by_doc((own.seen > 0)[own.word]).astype(np.uint32)
+        sums = by_doc(np.log10(likely)), by_doc(base[own.word]), by_doc((own.seen > 0)[own.word])
+        columns = [np.rint(x * unit).astype(np.int64) for x, unit in zip(sums, UNITS)]
         edges = np.searchsorted(docs, np.arange(len(own.batches) + 1) << 16)
         data = [pack((docs[a:b] & 0xFFFF).astype(np.uint16), *(c[a:b] for c in columns)) for a, b in zip(edges, edges[1:])]
-        numbers = [b for b, _ in kept] + own.batches
+        numbers = [b for b, _ in kept] + own.batches.tolist()
         yield pa.RecordBatch.from_arrays(
             [pa.array(numbers, pa.int64()), pa.array([True] * len(kept) + [False] * len(data)), pa.array([d for _, d in kept] + data, pa.binary())], ["batch", "names", "data"]
         )
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         ids, sizes, nulls = unpack(rows["data"][rows["names"]].iloc[0], "<i8", "<i8", "<i8")
-        sums = np.zeros((3, len(ids)))
+        sums = np.zeros((3, len(ids)), dtype=float)
         for data in rows["data"][~rows["names"]]:
-            docs, *values = unpack(data, "<u2", "<f8", "<f8", "<u4")
+            docs, *values = unpack(data, "<u2", "<i8", "<i8", "<i8")
             sums[:, docs] += values
+        sums /= UNITS[:, None]
         names = pd.Series(ids, dtype="Int64")
         names[nulls] = pd.NA
         return pd.DataFrame({"doc_id": names, "n_tokens": sizes, "n_known": sums[2].astype(np.int64), "train_tokens": int(settled.tokens), "base_score": sums[1], "score": sums[0]})
