@@ -23,13 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rankwise.llm.recent import Recent
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space in front of a run of anything else. No pre-token crosses from
 #: other characters into white space, so each of these is cut on its own.
 SPACE = r"\t-\r \x85\xa0  -     　"
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Words kept by a worker before it starts afresh, to bound its memory.
-KEPT_WORDS = 500_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -81,11 +81,10 @@ class PerfectHash:
         return (a + shift * b) % self.size if shift >= 0 else -1 - shift
 
 
-class ByteBPE(dict):
-    """Word -> packed token ids (little-endian unsigned 32-bit)."""
+class ByteBPE:
+    """Encodes texts to ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokens: list[bytes]):
-        super().__init__()
         self.number = PerfectHash(tokens)
         self.by_number = [(b"", -1)] * len(tokens)
         self.merges = {}
@@ -93,6 +92,7 @@ class ByteBPE(dict):
             self.by_number[self.number(token)] = (token, rank)
             self.merges[token] = rank
         self.cut = regex.compile(PATTERN).findall
+        self.pieces, self.words = Recent(self.encode_piece), Recent(self.encode_word)
 
     def whole(self, piece: bytes) -> int:
         """The id of a pre-token that is a token, else -1."""
@@ -124,19 +124,16 @@ class ByteBPE(dict):
             start = end[start]
         return ids
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        ids: list[int] = []
-        for piece in self.cut(word):
-            raw = piece.encode()
-            rank = self.whole(raw)
-            ids += [rank] if rank >= 0 else self.merge(raw)
-        packed = self[word] = array("I", ids).tobytes()
-        return packed
+    def encode_piece(self, piece: str) -> bytes:
+        raw = piece.encode()
+        rank = self.whole(raw)
+        return array("I", [rank] if rank >= 0 else self.merge(raw)).tobytes()
+
+    def encode_word(self, word: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.cut(word)))
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, WORDS.findall(text)))
+        return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
 
 
 def join(values: pa.Array) -> bytes:

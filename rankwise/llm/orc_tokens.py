@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SCHEMA = "doc_id bigint, offset bigint, ids array<int>"
+SCHEMA = "doc_id bigint, offset bigint, n_ids bigint, ids array<int>"
 
 
 def write_token_files(
@@ -41,7 +41,7 @@ def write_token_files(
             ends = np.cumsum([0, *(len(x.as_buffer()) // 4 for x in packed)], dtype=np.int64)
             ids = np.frombuffer(b"".join(x.as_buffer() for x in packed), dtype="<u4").astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(before + ends[:-1]), lists], ["doc_id", "offset", "ids"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(before + ends[:-1]), pa.array(np.diff(ends)), lists], ["doc_id", "offset", "n_ids", "ids"])
             before += int(ends[-1])
 
     (
@@ -57,14 +57,15 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it) and ``ids``. A
+    """``doc_id``, ``start`` (ids of all documents before it), ``n_ids`` and ``ids``. A
     filter on ``doc_id`` reaches the files' indexes and Bloom filters."""
     rows = spark.read.schema(SCHEMA).orc(path).withColumn("file", F.col("_metadata.file_name"))
     # A row for each file; part files are numbered in document order.
-    files = rows.groupBy("file").agg(F.max(F.col("offset") + F.size("ids")).alias("n_ids"))
+    files = rows.groupBy("file").agg(F.sum("n_ids").alias("n_ids"))
     earlier = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
-    return rows.join(files, "file").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "ids")
+    placed = rows.join(F.broadcast(files), "file")  # two values for each file
+    return placed.select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_ids", "ids")
 
 
 @F.arrow_udf("binary")

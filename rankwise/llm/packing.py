@@ -114,7 +114,7 @@ def pack(pieces: DataFrame, max_tokens: int, ties: list[str], length: str = "len
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     order = [F.coalesce(size, F.lit(0)).desc(), *ties]
     ranked = materialize(
-        pieces.select(kept)
+        materialize(pieces.select(kept))  # finding the ranges reads the pieces once more
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_row", F.monotonically_increasing_id())

@@ -31,12 +31,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankwise.llm.recent import Recent
 from rankwise.session import materialize
 
 CONTEXTS = 1 << 16
 DISCOUNT, STRENGTH = 0.8, 1.0  # of every restaurant
-#: Words kept by a worker before it starts afresh, to bound its memory.
-KEPT_WORDS = 500_000
 END = 0x5851F42D4C957F2D  # stands for the end of a text, and for the word before the first
 DOCUMENTS = 6000  # packed together, at most 65536
 PACKED = "batch bigint, part int, common binary, data binary"
@@ -47,18 +46,10 @@ UNITS = np.array([1e7, 1e9, 1.0])
 CONTEXT, COMMON, WORDS, PARENT = range(4)
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        hashed = self[word] = xxhash.xxh3_64_intdigest(word)
-        return hashed
-
-
 @lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
+def word_hashes() -> Recent:
     """Kept by a worker from one task to the next."""
-    return WordHashes()
+    return Recent(xxhash.xxh3_64_intdigest)
 
 
 def pack(*arrays: np.ndarray) -> bytes:

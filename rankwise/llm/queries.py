@@ -92,7 +92,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_path(spark, "token-files")
     orc_tokens.write_token_files(table(spark, data_dir, "documents"), encode, path)
     return orc_tokens.read_token_files(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), F.crc32(orc_tokens.as_packed("ids")).alias("ids_crc32")
+        "doc_id", "start", F.col("n_ids").alias("n_tokens"), F.crc32(orc_tokens.as_packed("ids")).alias("ids_crc32")
     )
 
 

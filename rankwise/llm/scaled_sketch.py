@@ -18,23 +18,15 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words kept by a worker before it starts afresh, to bound its memory.
-KEPT_WORDS = 500_000
-STEP = np.uint64(0x9E3779B97F4A7C15)  # odd: each position of a shingle counts differently
-
+from rankwise.llm.recent import Recent
 
-class WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        hashed = self[word] = xxhash.xxh3_64_intdigest(word)
-        return hashed
+STEP = np.uint64(0x9E3779B97F4A7C15)  # odd: each position of a shingle counts differently
 
 
 @lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
+def word_hashes() -> Recent:
     """Kept by a worker from one task to the next."""
-    return WordHashes()
+    return Recent(xxhash.xxh3_64_intdigest)
 
 
 def scatter(x: np.ndarray) -> np.ndarray:

@@ -20,42 +20,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words kept by a worker before it starts afresh, to bound its memory.
-KEPT_WORDS = 500_000
+from rankwise.llm.recent import Recent
+
 #: The white space of Python's split() that the tokenizer counts as text, or may.
 DOUBTFUL_SPACE = re.compile("[\x1c-\x1f\x85]")
-#: Pieces of a lower-case ASCII word, as the tokenizer cuts them.
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Words of ASCII marks and Latin letters, which no normal form changes.
+LATIN = re.compile("[!-~À-ÖØ-öø-įı-ſ]+")
+#: Pieces of such a word in lower case, as the tokenizer cuts them.
+PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+#: Bytes that the vocabulary writes as characters from U+0100 on, in order.
+HIDDEN = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
-class WordIds(dict):
-    """Word -> its ids as little-endian unsigned 32-bit integers."""
+class WordTokenizer:
+    """Encodes texts to ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.pieces, self.words = Recent(self.encode_piece), Recent(self.encode_word)
+
+    def encode_piece(self, piece: str) -> bytes:
+        written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(HIDDEN)
+        return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        if word.isascii() and word.isprintable():
-            ids = [t.id for piece in ASCII_PIECES.findall(word.lower()) for t in self.model.tokenize(piece)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        packed = self[word] = array("I", ids).tobytes()
-        return packed
+    def encode_word(self, word: str) -> bytes:
+        if LATIN.fullmatch(word):
+            return b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         words = [text] if DOUBTFUL_SPACE.search(text) else text.split()
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer_json: str) -> WordIds:
+def tokenizer(tokenizer_json: str) -> WordTokenizer:
     """Kept by a worker from one task to the next."""
-    return WordIds(tokenizer_json)
+    return WordTokenizer(tokenizer_json)
 
 
 def read_tokenizer(path: str) -> str:
@@ -72,7 +75,7 @@ def packed_ids(tokenizer_json: str, end_id: int) -> Callable[[Column | str], Col
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = word_ids(tokenizer_json)
+        words = tokenizer(tokenizer_json)
         for texts in batches:
             yield pa.array([words.encode(t.as_py() or "") + end for t in texts], pa.binary())
 
