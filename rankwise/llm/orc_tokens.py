@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 SCHEMA = "doc_id bigint, offset bigint, n_ids bigint, ids array<int>"
 
@@ -68,7 +69,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_ids", "ids")
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def as_packed(ids: pa.Array) -> pa.Array:
     """Lists of ids as little-endian unsigned 32-bit integers."""
     flat, ends = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"), np.cumsum([0, *ids.value_lengths().to_pylist()])
