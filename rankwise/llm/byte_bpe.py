@@ -66,7 +66,7 @@ class PerfectHash:
                 self.shifts[bucket] = -1 - min(places)
             else:
                 shift = 0
-                while len(places := {(a + shift * b) % self.size for a, b in members} & free) < len(members):
+                while len(places := {self._place(a, b, shift) for a, b in members} & free) < len(members):
                     shift += 1
                 self.shifts[bucket] = shift
                 free -= places
@@ -75,10 +75,13 @@ class PerfectHash:
         hashed = xxhash.xxh3_64_intdigest(key)
         return hashed % len(self.shifts), hashed >> 40, hashed >> 16 & 0xFFFFFF | 1
 
+    def _place(self, a: int, b: int, shift: int) -> int:
+        return ((a + shift * b) * 0x9E3779B97F4A7C15 >> 20 & 0xFFFFFFFFFF) % self.size
+
     def __call__(self, key: bytes) -> int:
         bucket, a, b = self._numbers(key)
         shift = self.shifts[bucket]
-        return (a + shift * b) % self.size if shift >= 0 else -1 - shift
+        return self._place(a, b, shift) if shift >= 0 else -1 - shift
 
 
 class ByteBPE:

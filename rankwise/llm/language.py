@@ -79,7 +79,7 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", order: str =
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(order).alias("id"))
     known = known.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = known.select("id", "lang").withColumn("n", F.row_number().over(picked)).filter(F.col("n") <= per_language)
-    sample = known.select("id", "text").join(chosen.select("id", "lang"), "id")
+    sample = known.join(chosen.select("id", "lang"), ["id", "lang"])
 
     @F.arrow_udf("struct<slots: array<int>, counts: array<int>>")
     def counted(texts: pa.Array) -> pa.Array:

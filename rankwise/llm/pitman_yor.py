@@ -36,6 +36,7 @@ from rankwise.session import materialize
 
 CONTEXTS = 1 << 16
 DISCOUNT, STRENGTH = 0.8, 1.0  # of every restaurant
+SEATINGS = 5  # drawn for each group of customers, to pick one
 END = 0x5851F42D4C957F2D  # stands for the end of a text, and for the word before the first
 DOCUMENTS = 6000  # packed together, at most 65536
 PACKED = "batch bigint, part int, common binary, data binary"
@@ -124,12 +125,12 @@ def seat(customers: np.ndarray, share: np.ndarray, tables: np.ndarray, luck: np.
 
     ``share``: the parent's probability of the word; ``tables``: those of other
     words in the restaurant. Customers come in one by one and join a table or
-    open one; once a group is large, a thirtieth of it at a time. Of two such
+    open one; once a group is large, a thirtieth of it at a time. Of several such
     seatings one is taken in proportion to its weight, since the chances of a
     seating are not quite those of its steps.
     """
     order = np.argsort(-customers, kind="stable")
-    size, share, tables = np.tile(customers[order], (2, 1)), share[order], tables[order]
+    size, share, tables = np.tile(customers[order], (SEATINGS, 1)), share[order], tables[order]
     taken, weight = np.ones(size.shape), np.zeros(size.shape)
     falling, seated = -size[0], 1
     while live := int(np.searchsorted(falling, -seated)):
@@ -140,9 +141,9 @@ def seat(customers: np.ndarray, share: np.ndarray, tables: np.ndarray, luck: np.
         chance = opens / (opens + joins)
         now += luck.random(now.shape) < chance if seated < 60 else luck.binomial(come.astype(np.int64), chance)
         seated += max(1, seated // 30)
-    second = luck.random(len(order)) < 1 / (1 + np.exp(np.clip(weight[0] - weight[1], -50, 50)))
+    chosen = (weight + luck.gumbel(size=weight.shape)).argmax(axis=0)
     result = np.empty(len(order))
-    result[order] = np.where(second, taken[1], taken[0])
+    result[order] = taken[chosen, np.arange(len(order))]
     return result
 
 
