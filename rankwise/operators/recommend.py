@@ -9,7 +9,6 @@ location) is shown once, with its first row in that order.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rankwise.functions.similarity import similarity_score
 from rankwise.functions.text import WHITESPACE, words
+from rankwise.operators.requests import regex_compiles
 from rankwise.sources.sheets import CATEGORY_CODES, KEY_COLUMNS, OFFER_COLUMNS, rank_column
 
 RESULT_ORDER = ("cutoff", "college", "branch", "location", "cet_code")
@@ -74,11 +74,10 @@ def branch_pattern(wish: str) -> str:
 
 def filter_branch(df: DataFrame, pattern: str) -> DataFrame:
     """Rows whose lower-cased branch contains a match of the pattern (a
-    regular-expression search). An invalid pattern raises ValueError."""
-    try:
-        re.compile(pattern)
-    except re.error as exc:
-        raise ValueError(f"invalid branch pattern {pattern!r}: {exc}") from exc
+    regular-expression search). A pattern that the search engine would refuse
+    raises ValueError here, before any job starts on the rows."""
+    if not df.sparkSession.range(1).select(regex_compiles(F.lit(pattern))).first()[0]:
+        raise ValueError(f"invalid branch pattern {pattern!r}")
     if pattern == "":
         return df
     return df.where(F.regexp(F.lower(F.col("branch")), F.lit(pattern)))

@@ -102,8 +102,12 @@ def clean_offer_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: lines, distinct codes, distinct colleges, and the category
-    columns with no value at all in that year."""
+    columns with no value at all in that year. A year without a sheet between
+    the first and the last year raises ValueError."""
     raw = read_cutoff_sheet(spark, data_dir)
+    years = sorted(int(r["year"]) for r in raw.select("year").distinct().collect())
+    if missing := sorted({*range(years[0], years[-1] + 1)} - {*years} if years else ()):
+        raise ValueError(f"no sheet for {', '.join(map(str, missing))}")
     present = [c for c in CATEGORY_CODES if rank_column(c) in raw.columns]
     counts = raw.groupBy("year").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -162,3 +166,28 @@ def cutoff_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("prev_year").isNotNull())
         .select(*KEY_COLUMNS, "year", "prev_year", "gm", (F.col("gm") - F.col("prev_gm")).alias("change"))
     )
+
+
+def _kept_lines(spark: SparkSession, data_dir: str, rank_cols: list[str]) -> DataFrame:
+    """Cleaned and parsed lines that name a college and a course code."""
+    return prep.clean_lines(read_cutoff_sheet(spark, data_dir), rank_cols).where(prep.reject_reason().isNull())
+
+
+def category_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seat category and sheet year: number of courses with a cutoff, their
+    median cutoff, and its change since the category's year before."""
+    present = read_cutoff_sheet(spark, data_dir).columns
+    codes = {c: rank_column(c) for c in CATEGORY_CODES if rank_column(c) in present}
+    lines = _kept_lines(spark, data_dir, list(codes.values()))
+    yearly = lines.groupBy(*KEY_COLUMNS, "year").agg(*[F.avg(col).alias(code) for code, col in codes.items()])
+    cutoffs = yearly.unpivot("year", list(codes), "category", "cutoff").where(F.col("cutoff").isNotNull())
+    medians = cutoffs.groupBy("category", "year").agg(F.count("cutoff").alias("courses"), F.median("cutoff").alias("median"))
+    earlier = Window.partitionBy("category").orderBy("year")
+    return medians.withColumn("change", F.col("median") - F.lag("median").over(earlier))
+
+
+def offer_availability_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer: the years whose sheets list it, the first and the last one."""
+    lines = _kept_lines(spark, data_dir, []).withColumn("college", strip_ws("college"))
+    offers = lines.groupBy("college", "branch", "location").agg(F.sort_array(F.collect_set("year")).alias("years"))
+    return offers.withColumns({"first_year": F.col("years")[0], "last_year": F.element_at("years", -1)})

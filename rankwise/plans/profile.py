@@ -136,7 +136,8 @@ def approx_cutoff_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_colleges_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct colleges (white space stripped) per location."""
-    p = prepared(spark, data_dir)
-    return p.groupBy("location").agg(F.approx_count_distinct(strip_ws("college"), rsd=0.01).alias("colleges"))
+    """Approximate distinct colleges (white space stripped) per location. The
+    sketch is exact up to 16,384 colleges and within a few percent beyond."""
+    sketch = F.theta_sketch_agg(strip_ws("college"), 14)
+    return prepared(spark, data_dir).groupBy("location").agg(F.theta_sketch_estimate(sketch).alias("colleges"))
 

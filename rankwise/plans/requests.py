@@ -3,7 +3,7 @@ matching, eligibility counts, delivery lateness and session activity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankwise.functions.similarity import similarity_pairs
@@ -170,3 +170,17 @@ def format_messages(results: DataFrame, requests: DataFrame) -> DataFrame:
 def format_recommendation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's recommendations rendered for the chat or menu."""
     return format_messages(batch_answer(spark, data_dir).results, read_rank_requests(spark, data_dir))
+
+
+def request_rank_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deciles of the ranks that valid requests send, per seat category. Each
+    decile is a rank that occurs. Equal ranks are counted before they are put
+    in order, so a popular category costs no more than its distinct ranks."""
+    ranks = _valid_requests(spark, data_dir).groupBy("category", "rank").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("category")
+    counted = ranks.withColumns({"upto": F.sum("n").over(whole.orderBy("rank")), "total": F.sum("n").over(whole)})
+    deciles = counted.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(9))))
+    reached = F.col("k") * F.col("total")
+    return deciles.where((F.col("upto") * 10 >= reached) & ((F.col("upto") - F.col("n")) * 10 < reached)).select(
+        "category", (F.col("k") / 10).alias("q"), "rank"
+    )

@@ -4,7 +4,8 @@ The stored table keeps, per course code and rank column, the running sum
 and count of parsed values, plus the list of merged years. Merging a year
 adds that year's sums and counts (a full outer join on the four keys), so a
 course code's mean over all merged years is exact without rereading earlier
-years; medians are then recomputed over the means and fill the gaps. A year
+years. Every merge also stores the prepared cutoffs, with medians over the new
+means in the gaps, so readers find them complete after any year. A year
 already merged is skipped, so re-merging is a no-op. Each merge writes a new
 version folder and the newest complete version is the current table.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import prepare as prep
+from rankwise.session import path_exists
 from rankwise.sources.sheets import KEY_COLUMNS
 
 
@@ -30,11 +32,10 @@ def _year_sums(lines: DataFrame, rank_cols: Sequence[str]) -> DataFrame:
 
 
 def _versions(spark: SparkSession, store: str) -> list[int]:
-    try:
-        df = spark.read.parquet(f"{store}/years")
-    except Exception:
+    if not path_exists(spark, f"{store}/years"):
         return []
-    return sorted(r[0] for r in df.select("version").distinct().collect())
+    years = spark.read.parquet(f"{store}/years")
+    return sorted(r[0] for r in years.select("version").distinct().collect())
 
 
 def merged_years(spark: SparkSession, store: str) -> list[str]:
@@ -66,18 +67,25 @@ def merge_year(spark: SparkSession, store: str, year: str, lines: DataFrame, ran
         new = joined.select(*KEY_COLUMNS, *cols)
     version = (versions[-1] + 1) if versions else 0
     new.write.mode("overwrite").parquet(f"{store}/sums/version={version}")
+    filled(spark, store, version, rank_cols).write.mode("overwrite").parquet(f"{store}/cutoffs/version={version}")
     years = merged_years(spark, store) + [year]
     spark.createDataFrame([(y, version) for y in years], "year string, version int").write.mode("append").parquet(f"{store}/years")
     return True
 
 
-def current_cutoffs(spark: SparkSession, store: str, rank_cols: Sequence[str]) -> DataFrame:
-    """The prepared cutoffs over every merged year: means from the stored
-    sums and counts, gaps filled with exact column medians."""
-    versions = _versions(spark, store)
-    sums = spark.read.parquet(f"{store}/sums/version={versions[-1]}")
+def filled(spark: SparkSession, store: str, version: int, rank_cols: Sequence[str]) -> DataFrame:
+    """Means from a version's sums and counts, gaps filled with exact column
+    medians."""
+    sums = spark.read.parquet(f"{store}/sums/version={version}")
     means = sums.select(
         *KEY_COLUMNS,
         *[F.when(F.col(f"{c}__n") > 0, F.col(f"{c}__sum") / F.col(f"{c}__n")).alias(c) for c in rank_cols],
     )
     return prep.impute_median(means, list(rank_cols))
+
+
+def current_cutoffs(spark: SparkSession, store: str, rank_cols: Sequence[str]) -> DataFrame:
+    """The prepared cutoffs over every merged year, as the last merge stored
+    them."""
+    stored = spark.read.parquet(f"{store}/cutoffs/version={_versions(spark, store)[-1]}")
+    return stored.select(*KEY_COLUMNS, *rank_cols)
