@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.session import materialize
+from rankwise.session import materialize, new_path
 
 PLACE = "sequence_id bigint, offset bigint"
 ROW_BITS = 33  # monotonically_increasing_id: the partition stands above these bits
@@ -113,8 +113,12 @@ def pack(pieces: DataFrame, max_tokens: int, ties: list[str], length: str = "len
     size = F.col(length).cast("bigint")
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     order = [F.coalesce(size, F.lit(0)).desc(), *ties]
+    # Finding the ranges reads the pieces once more, so they are stored first; Parquet keeps ids small.
+    spark = pieces.sparkSession
+    path = new_path(spark, "pieces")
+    pieces.select(kept).write.option("compression", "zstd").parquet(path)
     ranked = materialize(
-        materialize(pieces.select(kept))  # finding the ranges reads the pieces once more
+        spark.read.parquet(path)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_row", F.monotonically_increasing_id())
