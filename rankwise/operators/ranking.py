@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankwise.session import materialize
@@ -67,3 +67,16 @@ def suffix_totals(
         .join(sums, "query_id", "left")
         .select("query_id", *[F.coalesce(F.col(w), F.lit(0)).cast("bigint").alias(w) for w in weights])
     )
+
+
+def number_in_order(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Adds ``name``: the row's place, from 0, when rows are sorted by
+    ``column``. Rows are sorted over all partitions, and each partition starts
+    where the ones before it end; only partition sizes meet in one task."""
+    rows = df.repartitionByRange(column).sortWithinPartitions(column).withColumn("_row", F.monotonically_increasing_id())
+    placed = materialize(rows).withColumn("_part", F.shiftright("_row", 33))  # the partition stands above 33 bits
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_part").agg(F.count("*").alias("_size"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(starts, "_part").withColumn(name, place).select(*df.columns, name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rankwise.functions.text import clean_offer_text as clean_text_expr
 from rankwise.functions.text import parse_cutoff, strip_ws
 from rankwise.operators import prepare as prep
-from rankwise.session import materialize
+from rankwise.session import materialize, new_path, stored
 from rankwise.sources.sheets import CATEGORY_CODES, KEY_COLUMNS, rank_column, read_cutoff_sheet
 
 
@@ -34,10 +34,11 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return _PREPARED[key]
 
 
-def prepare_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_cutoffs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """One row per (college, branch, location, cet_code): mean cutoff of every
-    rank column across all yearly lines, gaps filled with column medians."""
-    return prep.prepare_cutoffs(read_cutoff_sheet(spark, data_dir))
+    rank column across all yearly lines, gaps filled with column medians.
+    Stored as Parquet at ``path``, or in a new folder of the shared one."""
+    return stored(prep.prepare_cutoffs(read_cutoff_sheet(spark, data_dir)), path or new_path(spark, "cutoffs"))
 
 
 def average_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +126,12 @@ def sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rejected_sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines dropped before averaging, counted per year and reason."""
-    raw = read_cutoff_sheet(spark, data_dir)
-    return prep.rejected_lines(raw).groupBy("year", "reason").agg(F.count(F.lit(1)).alias("lines"))
+def rejected_sheet_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Lines dropped before averaging, counted per year and reason. The lines
+    themselves are kept as Parquet at ``path``, or in a new folder of the
+    shared one."""
+    rejected = prep.rejected_lines(read_cutoff_sheet(spark, data_dir))
+    return stored(rejected, path or new_path(spark, "rejected-lines")).groupBy("year", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def cutoff_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:

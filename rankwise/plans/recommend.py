@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rankwise.operators import recommend as rec
 from rankwise.operators.batch import BatchAnswer, answer_requests
 from rankwise.plans.cutoffs import prepared
+from rankwise.session import new_path, stored
 from rankwise.sources.sheets import KEY_COLUMNS, read_category_codes, read_rank_requests
 
 # The sample question the single-applicant jobs answer: "with rank 25,000 in
@@ -75,9 +76,11 @@ def batch_answer(spark: SparkSession, data_dir: str) -> BatchAnswer:
     return _ANSWERS[key]
 
 
-def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten most selective qualifying courses for every answerable request."""
-    return batch_answer(spark, data_dir).results
+def recommend_batch(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Ten most selective qualifying courses for every answerable request, by
+    request_id and position. Stored as Parquet at ``path``, or in a new folder
+    of the shared one."""
+    return stored(batch_answer(spark, data_dir).results, path or new_path(spark, "recommendations"))
 
 
 def request_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from rankwise.operators.ranking import suffix_totals
 from rankwise.operators.recommend import long_cutoffs
 from rankwise.plans.cutoffs import prepared
 from rankwise.plans.recommend import batch_answer
-from rankwise.session import broadcast_if_small, materialize
+from rankwise.session import broadcast_if_small, materialize, new_path, stored
 from rankwise.sources.sheets import OFFER_COLUMNS, read_category_codes, read_rank_requests
 
 NO_RESULT_MESSAGE = "No courses found matching your criteria."
@@ -25,11 +25,16 @@ def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where(F.col("category").isNotNull() & F.col("rank").isNotNull())
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine: requests with an unknown category or an unreadable
-    rank, with the reason and the texts as received."""
-    _, quarantined = rq.validate_requests(read_rank_requests(spark, data_dir), read_category_codes(spark, data_dir))
-    return quarantined
+def validate_requests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Split the request log into two Parquet tables below ``folder``, or below
+    a new one in the shared folder: ``valid`` holds the requests that can be
+    answered, unchanged, and ``quarantine`` those with an unknown category or
+    an unreadable rank, with the reason and the texts as received. Returns the
+    quarantine."""
+    folder = folder or new_path(spark, "requests")
+    valid, quarantined = rq.validate_requests(read_rank_requests(spark, data_dir), read_category_codes(spark, data_dir))
+    stored(valid, f"{folder}/valid")
+    return stored(quarantined, f"{folder}/quarantine")
 
 
 def normalize_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +68,26 @@ def match_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid request: sorted locations with a course the rank qualifies
-    for. A location qualifies when its largest cutoff in the category is at
-    least the rank, so requests only meet the per-location maxima."""
-    _, locmax = _long_and_maxima(spark, data_dir)
-    valid = _valid_requests(spark, data_dir).select("request_id", "category", "rank")
-    hits = valid.join(locmax, "category").where(F.col("max_cutoff") >= F.col("rank")).select("request_id", "location")
-    lists = hits.groupBy("request_id").agg(F.array_sort(F.collect_set("location")).alias("locations"))
-    return valid.select("request_id").join(lists, "request_id", "left").select(
-        "request_id", F.coalesce(F.col("locations"), F.array().cast("array<string>")).alias("locations")
+    for."""
+    maxima = location_maxima(long_cutoffs(prepared(spark, data_dir)))
+    return reachable_locations(_valid_requests(spark, data_dir), maxima)
+
+
+def reachable_locations(requests: DataFrame, maxima: DataFrame) -> DataFrame:
+    """(request_id, locations) for requests with a category and a rank.
+
+    A location is reached when its largest cutoff in the category is at least
+    the rank. So a category has one list for each distinct maximum, built once,
+    and a request takes the list of the smallest maximum that reaches its rank.
+    """
+    falling = Window.partitionBy("category").orderBy(F.desc("max_cutoff"))
+    reached = F.array_sort(F.collect_set("location").over(falling))
+    lists = maxima.select("category", F.col("max_cutoff").alias("least"), reached.alias("locations")).dropDuplicates(["category", "least"])
+    steps = maxima.groupBy("category").agg(F.collect_set("max_cutoff").alias("steps"))
+    least = F.array_min(F.filter("steps", lambda step: step >= F.col("rank")))
+    placed = requests.select("request_id", "category", "rank").join(steps, "category", "left").withColumn("least", least)
+    return placed.join(lists, ["category", "least"], "left").select(
+        "request_id", F.coalesce("locations", F.array().cast("array<string>")).alias("locations")
     )
 
 
