@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rankwise.llm.batches import in_slices
 from rankwise.llm.recent import Recent
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,6 +95,8 @@ class ByteBPE:
         for rank, token in enumerate(tokens):
             self.by_number[self.number(token)] = (token, rank)
             self.merges[token] = rank
+        self.single = {token[0]: rank for token, rank in self.merges.items() if len(token) == 1}
+        self.pairs = {tuple(token): rank for token, rank in self.merges.items() if len(token) == 2}
         self.cut = regex.compile(PATTERN).findall
         self.pieces, self.words = Recent(self.encode_piece), Recent(self.encode_word)
 
@@ -105,27 +108,24 @@ class ByteBPE:
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token that is no token itself: of all neighbours, the
         pair with the lowest rank merges first, the leftmost if several have it."""
-        size, rank_of = len(piece), self.merges.get
-        end = list(range(1, size + 1))  # where the part that starts here ends; 0: now within an earlier part
+        size, rank_of, pop, push = len(piece), self.merges.get, heapq.heappop, heapq.heappush
+        ids = list(map(self.single.__getitem__, piece))  # of the part that starts here
+        end = list(range(1, size + 1))  # where that part ends; 0: now within an earlier part
         before = list(range(-1, size))  # where the part in front starts
-        heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
+        heap = [(rank, i, i + 2) for i, rank in enumerate(map(self.pairs.get, zip(piece, piece[1:]))) if rank is not None]
         heapq.heapify(heap)
         while heap:
-            _, start, stop = heapq.heappop(heap)
+            merged, start, stop = pop(heap)
             middle = end[start]
             if not middle or middle >= stop or end[middle] != stop:
                 continue  # one of the two has merged since
-            end[start], end[middle], before[stop] = stop, 0, start
+            ids[start], end[start], end[middle], before[stop] = merged, stop, 0, start
             if stop < size and (rank := rank_of(piece[start : end[stop]])) is not None:
-                heapq.heappush(heap, (rank, start, end[stop]))
+                push(heap, (rank, start, end[stop]))
             left = before[start]
             if left >= 0 and (rank := rank_of(piece[left:stop])) is not None:
-                heapq.heappush(heap, (rank, left, stop))
-        ids, start = [], 0
-        while start < size:
-            ids.append(self.merges[piece[start : end[start]]])
-            start = end[start]
-        return ids
+                push(heap, (rank, left, stop))
+        return [rank for rank, stop in zip(ids, end) if stop]
 
     def encode_piece(self, piece: str) -> bytes:
         raw = piece.encode()
@@ -133,6 +133,8 @@ class ByteBPE:
         return array("I", [rank] if rank >= 0 else self.merge(raw)).tobytes()
 
     def encode_word(self, word: str) -> bytes:
+        if word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+            return self.encode_piece(word)
         return b"".join(map(self.pieces.__getitem__, self.cut(word)))
 
     def encode(self, text: str) -> bytes:
@@ -165,7 +167,7 @@ class Codec:
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = _bpe(tokens.value)
-            for texts in batches:
+            for texts in in_slices(batches):
                 packed = [bpe.encode(t.as_py() or "") for t in texts]
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
@@ -179,7 +181,7 @@ class Codec:
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = pa.array(tokens.value, pa.binary())
-            for lists in batches:
+            for lists in in_slices(batches):
                 yield pa.array([join(vocabulary.take(x.values)) if x.is_valid else None for x in lists], pa.binary())
 
         return decode(ids)
