@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rankwise.llm.batches import in_slices
 from rankwise.llm.recent import Recent
 
 #: The white space of Python's split() that the tokenizer counts as text, or may.
@@ -46,6 +47,8 @@ class WordTokenizer:
         return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
 
     def encode_word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self.encode_piece(word.lower())
         if LATIN.fullmatch(word):
             return b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
@@ -76,7 +79,7 @@ def packed_ids(tokenizer_json: str, end_id: int) -> Callable[[Column | str], Col
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = tokenizer(tokenizer_json)
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pa.array([words.encode(t.as_py() or "") + end for t in texts], pa.binary())
 
     return encode
