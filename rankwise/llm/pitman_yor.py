@@ -11,13 +11,15 @@ everyone else; a word's probability is the average over several seatings.
 Work is dealt out by word, so a task has all customers of its words and their
 whole part of the parent restaurant. Restaurant totals, of a fixed number, are
 summed over all tasks between passes. Words so common that they would fill a
-task are dealt out by word and context, and their counts are summed likewise.
+task are found first, over all texts; they are dealt out by word and context,
+and their counts are summed likewise.
 Occurrences travel packed, once, and come back as one sum for each document
 and task.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -39,7 +41,8 @@ DISCOUNT, STRENGTH = 0.8, 1.0  # of every restaurant
 SEATINGS = 5  # drawn for each group of customers, to pick one
 END = 0x5851F42D4C957F2D  # stands for the end of a text, and for the word before the first
 DOCUMENTS = 6000  # packed together, at most 65536
-PACKED = "batch bigint, part int, common binary, data binary"
+PACKED = "batch bigint, part int, data binary"
+DISTINCT = 1 << 18  # words that a task counts before it hands the counts on
 #: A document's sums travel as whole numbers of these fractions: score, word-count score, known words.
 UNITS = np.array([1e7, 1e9, 1.0])
 #: Rows of sums: by context (customers, tables), by common word (customers in
@@ -67,10 +70,41 @@ def unpack(data: bytes, *kinds: str) -> list[np.ndarray]:
     return [np.ascontiguousarray(x.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel() for x, kind in zip(parts, kinds)]
 
 
-def deal(parts: int):
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: batches of (text) -> word hashes and how often each
+    occurs. A word can come in several rows; the end of a text counts as one."""
+
+    def counted() -> pa.RecordBatch:
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, found), dtype=np.uint64, count=len(found))
+        counts = np.fromiter(found.values(), dtype=np.int64, count=len(found))
+        columns = np.append(words, np.uint64(END)).view(np.int64), np.append(counts, texts)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "n"])
+
+    found, texts = Counter(), 0
+    for batch in batches:
+        for text in batch["text"]:
+            found.update((text.as_py() or "").encode().lower().split())
+            texts += 1
+            if len(found) > DISTINCT:
+                yield counted()
+                found, texts = Counter(), 0
+    yield counted()
+
+
+def common_words(texts: DataFrame, parts: int) -> np.ndarray:
+    """Words that make up over a quarter of an even part of all texts, ascending;
+    there are fewer than ``4 * parts``."""
+    counts = materialize(texts.mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    tokens = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.filter(F.col("n") > max(64, tokens // (4 * parts))).collect()
+    return np.sort(np.array([r["word"] for r in found], dtype=np.int64).view(np.uint64))
+
+
+def deal(parts: int, common: np.ndarray):
     """Task function: batches of (doc_id, text, held_out) -> one packed row for
     each part with the occurrences of its words, and one (part -1) with the
-    documents. Documents to learn from come first in a batch."""
+    documents. Documents to learn from come first in a batch. ``common`` words
+    are dealt out by context too, in every batch alike."""
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -86,22 +120,21 @@ def deal(parts: int):
                 sizes = np.array([len(t) + 1 for t in texts])
                 before = (np.concatenate([end, tokens[:-1]]) >> np.uint64(48)).astype(np.uint16)
                 owner = np.repeat(np.arange(len(texts), dtype=np.uint16), sizes)
-                words, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-                common = counts > max(64, len(tokens) // (4 * parts))
-                tokens[common[which]] += before[common[which]] * np.uint64(0x9E3779B1)
+                words, which = np.unique(tokens, return_inverse=True)
+                spread = np.isin(words, common)[which]
+                tokens[spread] += before[spread] * np.uint64(0x9E3779B1)
                 part = (tokens % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part * len(words) + which, kind="stable")
                 part, which = part[order], which[order]
                 edges = np.searchsorted(part, np.arange(parts + 1))
-                common_words = pack(words[common])
-                rows = [(number, -1, common_words, pack(np.asarray(docs["doc_id"].fill_null(0)), sizes, np.flatnonzero(docs["doc_id"].is_null())))]
+                rows = [(number, -1, pack(np.asarray(docs["doc_id"].fill_null(0)), sizes, np.flatnonzero(docs["doc_id"].is_null())))]
                 for p in np.flatnonzero(np.diff(edges)):
                     cut = slice(edges[p], edges[p + 1])
                     own, runs = np.unique(which[cut], return_counts=True)
                     learned = np.array([len(held) - held.sum()])
                     data = pack(words[own], runs.astype(np.uint32), before[order[cut]], owner[order[cut]], learned)
-                    rows.append((number, int(p), None, data))
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["batch", "part", "common", "data"])
+                    rows.append((number, int(p), data))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["batch", "part", "data"])
 
     return dealt
 
@@ -243,9 +276,8 @@ def score_texts(
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     # Documents' own rows are spread by batch, the others go to their part.
     place = F.when(F.col("part") < 0, F.xxhash64("batch")).otherwise(F.col("part"))
-    packed = materialize(rows.mapInArrow(deal(parts), PACKED).repartition(parts // 4, place))
-    found = [unpack(r["common"], "<u8")[0] for r in packed.select("common").distinct().dropna().toLocalIterator()]
-    common = np.unique(np.concatenate([np.empty(0, np.uint64), *found]))
+    common = common_words(rows.select("text"), parts)
+    packed = materialize(rows.mapInArrow(deal(parts, common), PACKED).repartition(parts // 4, place))
     sums = "kind bigint, key bigint, a double, b double"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -117,6 +117,18 @@ def test_likelihood_learns_which_word_follows(spark):
     assert pitman_yor.score_texts(docs.limit(0), F.col("held_out")).count() == 0
 
 
+def test_likelihood_does_not_depend_on_how_texts_are_batched(spark):
+    """Each topic fills a few neighbouring texts, so its words are common in
+    some small batches and rare in others."""
+    rnd = random.Random(3)
+    word = lambda i: rnd.choice([f"topic{i // 50}", f"topic{rnd.randrange(8)}", *(f"w{rnd.randrange(30)}" for _ in range(3))])
+    rows = [(i, " ".join(word(i) for _ in range(40)), i % 10 == 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    assert docs.rdd.getNumPartitions() > 1
+    small, large = ({r["doc_id"]: r["score"] for r in pitman_yor.score_texts(d, F.col("held_out")).collect()} for d in (docs, docs.coalesce(1)))
+    assert max(abs(small[i] - large[i]) for i in small) < 1e-4
+
+
 def test_seatings_match_the_exact_distribution():
     """Four customers of one word, all ways to seat them counted out."""
     share, others, d, s = 0.3, 5, pitman_yor.DISCOUNT, pitman_yor.STRENGTH
