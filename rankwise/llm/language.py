@@ -4,7 +4,7 @@ A text becomes a vector of its letter pairs and triples, weighted by TF-IDF
 and scaled to length one. A sample of labelled texts of each language is
 clustered by direction, so a language may have several kinds of text; a new
 text gets the language of the centroid with the highest cosine. A text that is
-further from its nearest centroid than texts of that kind ever are is rejected.
+clearly further from its nearest centroid than texts of that kind are is rejected.
 """
 
 from __future__ import annotations
@@ -46,8 +46,9 @@ def weigh(slots: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def cluster(vectors: np.ndarray, k: int, rounds: int = 20) -> tuple[np.ndarray, np.ndarray]:
-    """At most k centroids of length one, and each vector's cosine to its own.
-    They start at vectors evenly spaced from the least to the most typical; one
+    """At most k centroids of length one, and the cosine below which each rejects
+    a text: three quarters of what all but a fiftieth of its own vectors reach, as
+    new texts lie a little further away. Centroids start at vectors evenly spaced from the least to the most typical; one
     that ends up with under a twentieth of the vectors goes, as a few odd texts
     say little about a language."""
     typical = np.argsort(vectors @ vectors.mean(axis=0), kind="stable")
@@ -58,7 +59,10 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 20) -> tuple[np.ndarray,
         enough = np.flatnonzero(sizes * 20 >= len(vectors) if at == rounds // 2 else sizes > 0)
         centres = np.stack([vectors[nearest == c].sum(axis=0) for c in enough])
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-    return centres, (vectors @ centres.T).max(axis=1)
+    cosines = vectors @ centres.T
+    nearest = cosines.argmax(axis=1)
+    used = np.unique(nearest)
+    return centres[used], np.array([0.75 * np.quantile(cosines[nearest == c, c], 0.02) for c in used])
 
 
 class Languages(NamedTuple):
@@ -72,9 +76,7 @@ class Languages(NamedTuple):
 
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id", per_language: int = 500, centroids: int = 4) -> Languages:
     """Fit on at most ``per_language`` labelled texts of each language, picked
-    by a hash of ``order``; rows without a label or letters are left out. The
-    floor of a language is a quarter of the lowest cosine between its texts and their
-    centroids."""
+    by a hash of ``order``; rows without a label or letters are left out."""
     picked = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(order).alias("id"))
     known = known.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -97,9 +99,8 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", order: str =
         dense = np.zeros((len(rows), SLOTS), dtype=np.float32)
         for i, (slots, counts) in enumerate(zip(rows["slots"], rows["counts"])):
             dense[i, slots] = weigh(slots, counts, idf)
-        centres, cosines = cluster(dense, centroids)
-        floor = float(cosines.min()) / 4
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": [c.astype(np.float32).tobytes() for c in centres], "floor": floor})
+        centres, floors = cluster(dense, centroids)
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": [c.astype(np.float32).tobytes() for c in centres], "floor": floors})
 
     found = vectors.groupBy("lang").applyInPandas(centres_of, "lang string, centre binary, floor double").orderBy("lang", "centre").collect()
     centres = np.array([np.frombuffer(r["centre"], dtype=np.float32) for r in found]).reshape(-1, SLOTS)

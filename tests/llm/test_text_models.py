@@ -87,6 +87,18 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert odd.select(language.identify(nothing, "text")["lang"]).distinct().collect() == [("und",)]
 
 
+def test_texts_of_a_language_left_out_of_learning_are_rejected(spark):
+    """The languages share half of their words, as related ones do."""
+    rnd = random.Random(7)
+    mixed = lambda lang: " ".join(rnd.choice([prose(rnd, lang, 1), "radio taxi hotel"]) for _ in range(rnd.randint(8, 40)))
+    docs = spark.createDataFrame([(i, mixed(lang), lang) for i in range(100) for lang in WORDS], "doc_id long, text string, lang string")
+    for left_out in WORDS:
+        learned = language.learn(docs.filter((F.col("lang") != left_out) & (F.col("doc_id") < 70)))
+        got = docs.filter("doc_id >= 70").select("lang", language.identify(learned, "text")["accepted"].alias("accepted")).collect()
+        assert np.mean([r["accepted"] for r in got if r["lang"] != left_out]) > 0.95
+        assert np.mean([r["accepted"] for r in got if r["lang"] == left_out]) < 0.05
+
+
 def test_quality_of_held_out_texts(spark):
     rnd = random.Random(6)
     clean = lambda: [prose(rnd, "en", rnd.randint(5, 20)) for _ in range(rnd.randint(1, 6))]
