@@ -23,7 +23,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus has labels for; those without a
-    letter, or unlike every such language, go."""
+    letter, or unlike every such language, go. Without any label, all documents
+    with a letter stay."""
     return docs.filter(language.identify(language.learn(docs), "text")["accepted"])
 
 

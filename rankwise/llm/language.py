@@ -110,14 +110,17 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", order: str =
 def identify(languages: Languages, text: Column | str) -> Column:
     """Struct of ``lang`` (a learned one; ``und`` for null, text without a
     letter, or if nothing was learned), ``score`` (cosine to the nearest
-    centroid, 0 for ``und``) and ``accepted`` (false for ``und`` and for text
-    too far from every centroid)."""
+    centroid, 0 for ``und``) and ``accepted`` (false for null, for text without
+    a letter and for text too far from its nearest centroid). If nothing was
+    learned, there is nothing to reject by: every text with a letter is accepted."""
     names, centres, floors, idf = languages
     by_slot = np.ascontiguousarray(centres.T)
 
     def nearest(value: str | None) -> tuple[str, float, bool]:
-        if not names or not value or not LETTER.search(value):
+        if not value or not LETTER.search(value):
             return UNKNOWN, 0.0, False
+        if not names:
+            return UNKNOWN, 0.0, True
         slots, counts = groups(value)
         cosines = weigh(slots, counts, idf) @ by_slot[slots]
         best = int(cosines.argmax())

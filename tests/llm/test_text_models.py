@@ -87,6 +87,12 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert odd.select(language.identify(nothing, "text")["lang"]).distinct().collect() == [("und",)]
 
 
+def test_texts_with_letters_stay_if_no_text_has_a_label(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
+    found = docs.select("doc_id", language.identify(language.learn(docs), "text").alias("f")).collect()
+    assert {r["doc_id"]: tuple(r["f"]) for r in found} == {1: ("und", 0.0, True), 2: ("und", 0.0, False), 3: ("und", 0.0, False)}
+
+
 def test_texts_of_a_language_left_out_of_learning_are_rejected(spark):
     """The languages share half of their words, as related ones do."""
     rnd = random.Random(7)
