@@ -4,7 +4,9 @@ A hash is kept if it lies below a fixed threshold, whatever else the text
 holds. So a long text keeps more hashes than a short one, the sketch of two
 texts together is the union of their sketches, and the share of a short
 text's hashes found in a long one estimates how much of it the long one
-contains.
+contains. A text with few hashes below the threshold keeps its smallest ones
+beyond it too, up to ``LEAST`` in all; two sketches are compared in the range of
+hashes that both cover.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 from rankwise.llm.recent import Recent
 
+FRACTION = 0.25  # of the range of hashes that every sketch covers
+LEAST = 64  # hashes kept of any text that has so many
 STEP = np.uint64(0x9E3779B97F4A7C15)  # odd: each position of a shingle counts differently
 
 
@@ -37,7 +41,8 @@ def scatter(x: np.ndarray) -> np.ndarray:
 
 
 def sketch_text(text: str, words: int, fraction: float) -> np.ndarray:
-    """Sorted distinct hashes below ``fraction`` of their range. A text with
+    """Sorted distinct hashes: all below ``fraction`` of their range, and at
+    least the ``LEAST`` smallest, or all if there are fewer. A text with
     fewer words than a shingle is one shingle; one without words has none."""
     found = text.split()
     if not found:
@@ -48,15 +53,14 @@ def sketch_text(text: str, words: int, fraction: float) -> np.ndarray:
     for i in range(width):
         shingles = shingles * STEP + hashes[i : i + len(shingles)]
     shingles = scatter(shingles) >> np.uint64(1)  # 63 bits, so that they fit a bigint
-    kept = shingles[shingles < np.uint64(int(fraction * 2**63))]
-    return np.unique(kept if len(kept) else shingles.min(keepdims=True)).astype(np.int64)
+    kept = np.unique(shingles[shingles < np.uint64(int(fraction * 2**63))])
+    return (kept if len(kept) >= LEAST else np.unique(shingles)[:LEAST]).astype(np.int64)
 
 
-def sketch(words: int = 5, fraction: float = 0.25) -> Callable[[Column | str], Column]:
+def sketch(words: int = 5, fraction: float = FRACTION) -> Callable[[Column | str], Column]:
     """A column function: text -> ``array<bigint>`` of kept hashes, ascending.
 
-    Null counts as empty. A text with words keeps at least its smallest hash,
-    so very short texts can still be compared.
+    Null counts as empty.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -68,18 +72,33 @@ def sketch(words: int = 5, fraction: float = 0.25) -> Callable[[Column | str], C
     return of_text
 
 
-def resemblance(a: Column | str, b: Column | str) -> Column:
+def in_common_range(a: Column | str, b: Column | str, fraction: float) -> tuple[Column, Column]:
+    """Both sketches, cut to the hashes up to which both are complete."""
+    a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
+
+    def covered(kept: Column) -> Column:
+        return F.when(F.size(kept) < LEAST, 2**63 - 1).otherwise(F.greatest(F.element_at(kept, -1), F.lit(int(fraction * 2**63) - 1)))
+
+    end = F.least(covered(a), covered(b))
+    return F.filter(a, lambda h: h <= end), F.filter(b, lambda h: h <= end)
+
+
+def resemblance(a: Column | str, b: Column | str, fraction: float = FRACTION) -> Column:
     """Estimated share of all their shingles that both texts have; 1 for two
-    texts without words."""
+    texts without words. ``fraction`` is that of the sketches."""
+    a, b = in_common_range(a, b, fraction)
     union = F.size(F.array_union(a, b))
     return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
 
 
-def containment(part: Column | str, whole: Column | str) -> Column:
+def containment(part: Column | str, whole: Column | str, fraction: float = FRACTION) -> Column:
     """Estimated share of the shingles of ``part`` that ``whole`` has, however
-    much longer it is; 1 for a part without words."""
-    size = F.size(part)
-    return F.when(size == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / size)
+    much longer it is; 1 for a part without words. Null if a short part has no
+    hash in the range that the sketch of a long text covers, as nothing is known
+    then. ``fraction`` is that of the sketches."""
+    some, others = in_common_range(part, whole, fraction)
+    size = F.size(some)
+    return F.when(F.size(part) == 0, 1.0).when(size > 0, F.size(F.array_intersect(some, others)) / size)
 
 
 def as_text(kept: Column | str) -> Column:

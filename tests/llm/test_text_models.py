@@ -73,6 +73,20 @@ def test_sketches_estimate_resemblance_and_containment(spark):
     assert got[2:] == [(1, 1), (1, 1), (1, 1), (0, 1)]
 
 
+def test_sketches_of_short_texts_find_edited_copies(spark):
+    rnd = random.Random(9)
+    rows = []
+    for i in range(200):
+        words = [str(rnd.random()) for _ in range(rnd.randint(8, 60) if i % 2 else rnd.randint(100, 250))]
+        kept = len(words) * 3 // 4
+        rows.append((" ".join(words), " ".join(words[:kept]), (kept - 4) / (len(words) - 4)))
+    sketch = scaled_sketch.sketch()
+    table = spark.createDataFrame(rows, "a string, b string, share double").select(sketch("a").alias("a"), sketch("b").alias("b"), "share")
+    got = table.select("share", scaled_sketch.resemblance("a", "b").alias("near"), scaled_sketch.containment("b", "a").alias("part")).collect()
+    assert all(abs(r["near"] - r["share"]) < (1e-9 if i % 2 else 0.25) for i, r in enumerate(got))
+    assert all(r["part"] == 1 for r in got)
+
+
 def test_language_of_held_out_and_odd_texts(spark):
     rnd = random.Random(4)
     rows = [(i, prose(rnd, lang, rnd.randint(3, 40)), lang) for i in range(100) for lang in WORDS]
