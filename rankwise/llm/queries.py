@@ -11,8 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.llm import byte_bpe, inner_products, language, orc_tokens, packing, pitman_yor, quality, simhash, url_filter, word_tokens
-from rankwise.session import new_path
+from rankwise.llm import (
+    byte_bpe,
+    filter_audit,
+    inner_products,
+    language,
+    orc_tokens,
+    packing,
+    pitman_yor,
+    quality,
+    simhash,
+    url_filter,
+    warc,
+    whitening,
+    word_tokens,
+)
+from rankwise.session import new_path, stored
 
 #: Ids per training sequence, and the id that ends a document in one.
 SEQUENCE_TOKENS, SEQUENCE_END = 2048, 0
@@ -124,3 +138,50 @@ def most_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding."""
     vectors = table(spark, data_dir, "embeddings").select("vec_id", inner_products.whole_numbers("embedding", 256).alias("vector"))
     return inner_products.top_inner_products(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every embedding along the 16 directions in which embeddings vary
+    most, in standard deviations."""
+    whole = F.transform(inner_products.whole_numbers("embedding", 64), lambda x: F.least(x, F.lit(2**62)) + 1_000_000)
+    return whitening.whitened(table(spark, data_dir, "embeddings").select("vec_id", whole.alias("vector")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in every order, for each source.
+
+    A: fewer than 50 words. B: under 65 % of the words are distinct. C: over 5 % of
+    the characters are capitals. D: holds a mark common in code and tables. E: a copy
+    of a document with a smaller id."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", text.alias("text")).select(
+        "doc_id", "source", "text", filter_audit.word_counts("text").alias("words")
+    )
+    capitals = F.length("text") - F.length(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    judged = docs.select(
+        "doc_id",
+        F.coalesce("source", F.lit("")).alias("part"),
+        (F.col("words.total") < 50).alias("A"),
+        (100 * F.col("words.distinct") < 65 * F.col("words.total")).alias("B"),
+        (100 * capitals > 5 * F.length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D"),
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+    )
+    judged = filter_audit.repeated_texts(stored(judged, new_path(spark, "filter-audit")), "doc_id", "digest", "E")
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.interactions(judged.join(labels, "doc_id", "left"), F.col("part"), "ABCDE", ["good", "toxic"])
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives and read them back: size, digest and kind
+    of every page's record."""
+    path = new_path(spark, "archives")
+    warc.write_archives(table(spark, data_dir, "pages"), path)
+    records = warc.read_archives(spark, path).filter("fault is null")
+    return records.select(
+        F.col("record_id").cast("bigint").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
