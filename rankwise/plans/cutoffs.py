@@ -7,31 +7,26 @@ DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankwise.functions.text import clean_offer_text as clean_text_expr
 from rankwise.functions.text import parse_cutoff, strip_ws
 from rankwise.operators import prepare as prep
-from rankwise.session import materialize, new_path, stored
-from rankwise.sources.sheets import CATEGORY_CODES, KEY_COLUMNS, rank_column, read_cutoff_sheet
-
-
-_PREPARED: dict[tuple[str, str], DataFrame] = {}
+from rankwise.session import kept, materialize, new_path, stored
+from rankwise.sources.sheets import CATEGORY_CODES, KEY_COLUMNS, rank_column, read_cutoff_sheet, read_yearly_sheets
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned cutoffs table of the sheets in ``data_dir``.
 
-    Many jobs start from it, so within one application it is computed once
-    and kept as a checkpointed table in the shared checkpoint folder (or
-    persisted when none is configured), which also cuts the lineage back to
-    the raw sheets.
+    Many jobs start from it, so within one application it is worked out once
+    for each state of the sheets and kept as a checkpointed table in the shared
+    folder, which also cuts the lineage back to the raw sheets.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _PREPARED:
-        _PREPARED[key] = materialize(prep.prepare_cutoffs(read_cutoff_sheet(spark, data_dir)))
-    return _PREPARED[key]
+    return kept(spark, "prepared", data_dir, ["cutoff_sheet"], lambda: materialize(prep.prepare_cutoffs(read_cutoff_sheet(spark, data_dir))))
 
 
 def prepare_cutoffs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -41,6 +36,14 @@ def prepare_cutoffs(spark: SparkSession, data_dir: str, path: str | None = None)
     return stored(prep.prepare_cutoffs(read_cutoff_sheet(spark, data_dir)), path or new_path(spark, "cutoffs"))
 
 
+def prepare_from_files(spark: SparkSession, sheets: Mapping[str, str], path: str | None = None) -> DataFrame:
+    """The same table from comma-separated files, one registered for each year
+    (year -> path); see ``read_yearly_sheets``. A category column that no file has is
+    all null."""
+    columns = [*KEY_COLUMNS, *map(rank_column, CATEGORY_CODES), "district"]
+    return stored(prep.prepare_cutoffs(read_yearly_sheets(spark, sheets, columns=columns)), path or new_path(spark, "cutoffs"))
+
+
 def average_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cutoffs per course code before any gap filling."""
     return prep.average_cutoffs(read_cutoff_sheet(spark, data_dir))

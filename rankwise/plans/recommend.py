@@ -6,11 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankwise.operators import chances
 from rankwise.operators import recommend as rec
-from rankwise.operators.batch import BatchAnswer, answer_requests
+from rankwise.operators.batch import BatchAnswer, CutoffIndex, answer_from, answer_requests, explain_empty, index_cutoffs
+from rankwise.operators.prepare import prepare_cutoffs
+from rankwise.operators.requests import parse_requests
 from rankwise.plans.cutoffs import prepared
-from rankwise.session import new_path, stored
-from rankwise.sources.sheets import KEY_COLUMNS, read_category_codes, read_rank_requests
+from rankwise.session import kept, new_path, stored
+from rankwise.sources.sheets import KEY_COLUMNS, read_category_codes, read_cutoff_sheet, read_rank_requests
 
 # The sample question the single-applicant jobs answer: "with rank 25,000 in
 # general merit, which science courses near Varunapura are the most
@@ -61,19 +64,20 @@ def top_courses_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.top_courses_by_category(prepared(spark, data_dir))
 
 
-_ANSWERS: dict[tuple[str, str], BatchAnswer] = {}
+def cutoff_index(spark: SparkSession, data_dir: str) -> CutoffIndex:
+    """What batch answers read of the cutoffs, worked out once for each state of
+    the sheets."""
+    return kept(spark, "index", data_dir, ["cutoff_sheet"], lambda: index_cutoffs(prepared(spark, data_dir)))
 
 
 def batch_answer(spark: SparkSession, data_dir: str) -> BatchAnswer:
-    """Answers and statuses for the request table; computed once per
-    application (the results are checkpointed), then shared by the jobs that
-    report on them."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _ANSWERS:
-        _ANSWERS[key] = answer_requests(
-            prepared(spark, data_dir), read_rank_requests(spark, data_dir), read_category_codes(spark, data_dir)
-        )
-    return _ANSWERS[key]
+    """Answers and statuses for the request table; worked out once for each
+    state of the tables, then shared by the jobs that report on them."""
+
+    def answer() -> BatchAnswer:
+        return answer_from(cutoff_index(spark, data_dir), read_rank_requests(spark, data_dir), read_category_codes(spark, data_dir))
+
+    return kept(spark, "answers", data_dir, ["cutoff_sheet", "rank_requests", "category_codes"], answer)
 
 
 def recommend_batch(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -112,3 +116,34 @@ def location_demand(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.when(F.col("status") == "ok", 1)).alias("answered"),
         )
     )
+
+
+def explain_empty_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every valid request without courses: how many offers remain without
+    its branch wish, without its location wish, and without both."""
+    status = request_status(spark, data_dir)
+    return explain_empty(cutoff_index(spark, data_dir), status, read_rank_requests(spark, data_dir), read_category_codes(spark, data_dir))
+
+
+def _ranked(answer: BatchAnswer, requests: DataFrame, codes: DataFrame) -> DataFrame:
+    """Recommended courses with the category and rank that they answer."""
+    asked = parse_requests(requests, codes).select("request_id", "category", "rank")
+    return answer.results.join(asked, "request_id")
+
+
+def admission_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recommended course with the share of past years that would have
+    admitted the applicant, and the values as a chart shows them."""
+    codes, requests = read_category_codes(spark, data_dir), read_rank_requests(spark, data_dir)
+    courses = _ranked(batch_answer(spark, data_dir), requests, codes)
+    return chances.admission_chances(courses, chances.yearly_cutoffs(read_cutoff_sheet(spark, data_dir)))
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seat category: how many courses recommended from earlier years would
+    have admitted the applicants in the latest year. No rows for a single year."""
+    codes, requests = read_category_codes(spark, data_dir), read_rank_requests(spark, data_dir)
+    sheet = read_cutoff_sheet(spark, data_dir)
+    latest = sheet.agg(F.max("year")).first()[0]
+    answer = answer_requests(prepare_cutoffs(sheet.where(F.col("year") < latest)), requests, codes)
+    return chances.backtest(_ranked(answer, requests, codes), chances.yearly_cutoffs(sheet.where(F.col("year") == latest)))

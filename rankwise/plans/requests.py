@@ -13,7 +13,7 @@ from rankwise.operators.ranking import suffix_totals
 from rankwise.operators.recommend import long_cutoffs
 from rankwise.plans.cutoffs import prepared
 from rankwise.plans.recommend import batch_answer
-from rankwise.session import broadcast_if_small, materialize, new_path, stored
+from rankwise.session import materialize, new_path, stored
 from rankwise.sources.sheets import OFFER_COLUMNS, read_category_codes, read_rank_requests
 
 NO_RESULT_MESSAGE = "No courses found matching your criteria."
@@ -54,7 +54,7 @@ def location_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _long_and_maxima(spark: SparkSession, data_dir: str):
     long = materialize(long_cutoffs(prepared(spark, data_dir)))
-    return long, broadcast_if_small(materialize(location_maxima(long)))
+    return long, materialize(location_maxima(long))
 
 
 def match_locations(spark: SparkSession, data_dir: str) -> DataFrame:

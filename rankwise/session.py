@@ -1,17 +1,17 @@
-"""Session helpers: building a session, cutting lineage, sizing broadcasts."""
+"""Session helpers: building a session, cutting lineage, and keeping results
+until their input changes."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Rows below which a derived table is broadcast to every executor. Tables are
-# counted first, so only a proven-small side is ever broadcast; a larger one
-# falls back to a shuffle join, where adaptive execution handles skew.
-BROADCAST_ROW_LIMIT = 200_000
+T = TypeVar("T")
+_KEPT: dict[tuple[str, str], tuple[tuple, object]] = {}
 
 
 def build_session(master: str | None = None, app: str = "rankwise", **conf: str) -> SparkSession:
@@ -76,7 +76,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; call on materialized
-    tables so the count does not recompute them."""
-    return F.broadcast(df) if df.count() <= limit else df
+def files_version(spark: SparkSession, path: str) -> tuple:
+    """What the files below ``path`` are now: their names, sizes and times of
+    change. It differs as soon as any of them is written again."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(at, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def kept(spark: SparkSession, name: str, data_dir: str, tables: Sequence[str], make: Callable[[], T]) -> T:
+    """The result of ``make()``, which many jobs of an application share. It is
+    worked out anew once files of ``tables`` in ``data_dir`` have changed, and the
+    result before is let go."""
+    version = (spark.sparkContext.applicationId, *(files_version(spark, f"{data_dir.rstrip('/')}/{table}.parquet") for table in tables))
+    if _KEPT.get((name, data_dir), (None,))[0] != version:
+        _KEPT.pop((name, data_dir), None)
+        _KEPT[name, data_dir] = version, make()
+    return _KEPT[name, data_dir][1]

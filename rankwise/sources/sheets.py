@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankwise.session import path_exists
+
 # The 24 seat-category codes an exam authority publishes ranks for, in the
 # order its sheets list them. A sheet column holds ranks when its upper-cased
 # name contains one of these tokens.
@@ -56,30 +58,47 @@ def read_cutoff_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(as_text(spark.read.parquet(table_path(data_dir, "cutoff_sheet"))))
 
 
+# How cells are kept apart in comma-separated sheets: a quote within quotes is
+# doubled, cells may hold line breaks and outer blanks, and an empty cell is null
+# unless it is quoted.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_yearly_sheets(
     spark: SparkSession,
     sheets: Mapping[str, str],
     fmt: str = "csv",
+    columns: Sequence[str] = (),
     **options: str,
 ) -> DataFrame:
-    """Read one sheet per year and stack them.
+    """Read the sheet registered for each year and stack them.
 
     Each sheet is read on its own with an all-text schema (no inference), so
     a column that moves between years is still matched by name, a column
     missing from a year is null for its lines, and every line is tagged with
-    its year. A missing file fails the read.
+    its year. ``columns`` are there even if no sheet has them. A registered
+    sheet that doesn't exist raises FileNotFoundError; it is never skipped.
     """
     if not sheets:
         raise ValueError("no sheets given")
-    opts = {"header": "true", "escape": '"', "inferSchema": "false"}
-    opts.update(options)
+    if missing := [f"{year}: {path}" for year, path in sheets.items() if not path_exists(spark, path)]:
+        raise FileNotFoundError(f"no sheet for {', '.join(missing)}")
+    opts = CSV_OPTIONS | {"inferSchema": "false"} | options
     frames = []
     for year, path in sheets.items():
-        df = spark.read.format(fmt).options(**opts).load(path)
-        df = as_text(df).withColumn("year", F.lit(str(year)))
-        frames.append(df)
+        df = as_text(spark.read.format(fmt).options(**opts).load(path))
+        frames.append(df.withColumn("year", F.lit(str(year))))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    return stacked.select("year", *[c for c in stacked.columns if c != "year"])
+    stacked = stacked.withColumns({c: F.lit(None).cast("string") for c in columns if c not in stacked.columns})
+    return stacked.select("year", *columns, *[c for c in stacked.columns if c != "year" and c not in columns])
 
 
 def read_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
