@@ -10,6 +10,7 @@ over the files.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,31 +19,44 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from rankwise.llm.batches import in_slices
+from rankwise.llm.word_tokens import packed_ids
+
 SCHEMA = "doc_id bigint, offset bigint, n_ids bigint, ids array<int>"
 
 
 def write_token_files(
-    docs: DataFrame, encode, path: str, doc_id: str = "doc_id", text: str = "text", stripe_bytes: int = 16 << 20, index_rows: int = 1000
+    docs: DataFrame, encode: packed_ids, path: str, doc_id: str = "doc_id", text: str = "text", stripe_bytes: int = 16 << 20, index_rows: int = 1000
 ) -> None:
     """Write one row for each document, in ascending order of ``doc_id`` within
-    and across files. ``encode`` turns the text column into packed ids. Null
-    text counts as empty; repeated ids each keep their row, nulls come first.
+    and across files. ``encode`` turns texts into packed ids (``word_tokens.packed_ids``).
+    Null text counts as empty; repeated ids each keep their row, nulls come first.
     """
     in_order = (
         docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .select("doc_id", encode("text").alias("packed"))
     )
 
     def with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
-        for batch in batches:
-            packed = batch["packed"]
+        before, waiting = 0, deque()
+
+        def texts() -> Iterator[pa.Array]:
+            for batch in batches:
+                waiting.append(batch["doc_id"])
+                yield batch["text"]
+
+        at = 0
+        for packed in encode.slices(texts()):
+            if at == len(waiting[0]):
+                waiting.popleft()
+                at = 0
+            ids = waiting[0].slice(at, len(packed))
+            at += len(packed)
             ends = np.cumsum([0, *(len(x.as_buffer()) // 4 for x in packed)], dtype=np.int64)
-            ids = np.frombuffer(b"".join(x.as_buffer() for x in packed), dtype="<u4").astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(before + ends[:-1]), pa.array(np.diff(ends)), lists], ["doc_id", "offset", "n_ids", "ids"])
+            flat = np.frombuffer(b"".join(x.as_buffer() for x in packed), dtype="<i4")
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(before + ends[:-1]), pa.array(np.diff(ends)), lists], ["doc_id", "offset", "n_ids", "ids"])
             before += int(ends[-1])
 
     (
@@ -70,7 +84,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 @F.arrow_udf(BinaryType())
-def as_packed(ids: pa.Array) -> pa.Array:
+def as_packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Lists of ids as little-endian unsigned 32-bit integers."""
-    flat, ends = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"), np.cumsum([0, *ids.value_lengths().to_pylist()])
-    return pa.array([flat[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+    for ids in in_slices(batches):
+        flat, ends = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"), np.cumsum([0, *ids.value_lengths().to_pylist()])
+        yield pa.array([flat[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())

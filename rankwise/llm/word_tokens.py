@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -71,15 +71,26 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def packed_ids(tokenizer_json: str, end_id: int) -> Callable[[Column | str], Column]:
-    """A column function: text -> binary ids (little-endian unsigned 32-bit),
-    ``end_id`` last. Null counts as empty text, which is the end id alone."""
-    end = np.array([end_id], dtype="<u4").tobytes()
+class packed_ids:
+    """Text -> binary ids (little-endian unsigned 32-bit), ``end_id`` last. Null
+    counts as empty text, which is the end id alone. Called with a column, it
+    returns a column; ``slices`` does the same within a task of the caller's."""
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = tokenizer(tokenizer_json)
+    def __init__(self, tokenizer_json: str, end_id: int):
+        self.tokenizer_json, self.end = tokenizer_json, np.array([end_id], dtype="<u4").tobytes()
+
+    def slices(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        words = tokenizer(self.tokenizer_json)
         for texts in in_slices(batches):
-            yield pa.array([words.encode(t.as_py() or "") + end for t in texts], pa.binary())
+            yield pa.array([words.encode(t.as_py() or "") + self.end for t in texts], pa.binary())
+        words.pieces.forget()
+        words.words.forget()
+
+    def __call__(self, text: Column | str) -> Column:
+        slices = self.slices
+
+        @F.arrow_udf("binary")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from slices(batches)
 
-    return encode
+        return encode(text)

@@ -73,6 +73,16 @@ def test_sketches_estimate_resemblance_and_containment(spark):
     assert got[2:] == [(1, 1), (1, 1), (1, 1), (0, 1)]
 
 
+def test_merged_sketches_stay_comparable(spark):
+    words = [str(random.Random(2).random() * i) for i in range(1, 6001)]
+    rows = [(" ".join(words[:5000]), " ".join(words[5000:5030]), " ".join(words[2000:2400]))]
+    sketch = scaled_sketch.sketch()
+    table = spark.createDataFrame(rows, "long string, short string, part string").select(*[sketch(c).alias(c) for c in ("long", "short", "part")])
+    both = scaled_sketch.merged("long", "short")
+    got = table.select(scaled_sketch.containment("part", both), scaled_sketch.resemblance(both, "long"), scaled_sketch.resemblance(both, scaled_sketch.merged("short", "long"))).first()
+    assert got[0] == 1 and got[1] > 0.98 and got[2] == 1
+
+
 def test_sketches_of_short_texts_find_edited_copies(spark):
     rnd = random.Random(9)
     rows = []
