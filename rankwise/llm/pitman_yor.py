@@ -6,7 +6,9 @@ that follow it as customers at tables, each table serving one word. Whoever
 opens a table orders its word from the parent restaurant, which all contexts
 share and which orders from an even choice of all words. Gibbs sampling sends
 all customers of one word in one restaurant away and seats them anew, given
-everyone else; a word's probability is the average over several seatings.
+everyone else; a word's probability is the average over several seatings. Each
+seating predicts with its own totals, so the words of a context, with one more for
+all unknown ones, have probabilities that add up to 1.
 
 Work is dealt out by word, so a task has all customers of its words and their
 whole part of the parent restaurant. Restaurant totals, of a fixed number, are
@@ -21,7 +23,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankwise.llm.recent import Recent
 from rankwise.session import materialize
 
 CONTEXTS = 1 << 16
@@ -42,6 +42,7 @@ SEATINGS = 5  # drawn for each group of customers, to pick one
 END = 0x5851F42D4C957F2D  # stands for the end of a text, and for the word before the first
 DOCUMENTS = 6000  # packed together, at most 65536
 PACKED = "batch bigint, part int, data binary"
+SUMS = ["sample", "kind", "key", "a", "b"]
 DISTINCT = 1 << 18  # words that a task counts before it hands the counts on
 #: A document's sums travel as whole numbers of these fractions: score, word-count score, known words.
 UNITS = np.array([1e7, 1e9, 1.0])
@@ -50,12 +51,6 @@ UNITS = np.array([1e7, 1e9, 1.0])
 CONTEXT, COMMON, WORDS, PARENT = range(4)
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> Recent:
-    """Kept by a worker from one task to the next."""
-    return Recent(xxhash.xxh3_64_intdigest)
-
-
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress arrays; equal bytes of neighbouring numbers stand together."""
     sizes = np.array([a.nbytes for a in arrays], dtype=np.int64)
@@ -113,8 +108,7 @@ def deal(parts: int, common: np.ndarray):
                 docs, number = whole.slice(at, DOCUMENTS), number + 1
                 held = np.asarray(docs["held_out"].to_numpy(zero_copy_only=False), dtype=bool)
                 docs = docs.take(pa.array(np.argsort(held, kind="stable")))
-                hashes = word_hashes().__getitem__
-                texts = [np.fromiter(map(hashes, (t.as_py() or "").encode().lower().split()), dtype=np.uint64) for t in docs["text"]]
+                texts = [np.fromiter(map(xxhash.xxh3_64_intdigest, (t.as_py() or "").encode().lower().split()), dtype=np.uint64) for t in docs["text"]]
                 end = np.array([END], dtype=np.uint64)
                 tokens = np.concatenate([x for t in texts for x in (t, end)])
                 sizes = np.array([len(t) + 1 for t in texts])
@@ -197,6 +191,7 @@ class Share:
         self.word, self.context = pairs // CONTEXTS, pairs % CONTEXTS
         self.tables = np.minimum(self.customers, 1.0)
         self.seen = np.bincount(self.word, self.customers, minlength=len(self.words))
+        self.held = np.minimum(self.seen, 1.0)  # each word's tables in the parent restaurant
 
     def by_word(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.word, values, minlength=len(self.words))
@@ -208,48 +203,60 @@ class Share:
         if self.common.any():
             self.seen = np.where(self.common, totals.seen[self.at], self.seen)
 
-    def sweep(self, totals: Totals, luck: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Seat everyone anew, in the parent restaurant and then in all
-        contexts; the parent's probability of each word, and its tables."""
-        ordered = self.by_word(self.tables)
-        if self.common.any():
-            ordered = np.where(self.common, totals.ordered[self.at], ordered)
-        even = 1 / (totals.words + 1)
-        some = ordered > 0
-        held = np.zeros(len(ordered))
-        held[some] = seat(ordered[some], np.full(some.sum(), even), np.full(some.sum(), totals.parent_tables - 1), luck)
-        left = (STRENGTH + DISCOUNT * totals.parent_tables) * even
-        share = (ordered - DISCOUNT * held + left) / (STRENGTH + totals.parent_customers)
-        many = self.customers > 1
+    def parent(self, totals: Totals) -> np.ndarray:
+        """The parent restaurant's probability of each word."""
+        ordered, held = self.by_word(self.tables), self.held
+        if self.common.any():  # a common word keeps a single table in the parent
+            ordered, held = np.where(self.common, totals.ordered[self.at], ordered), np.where(self.common, self.seen > 0, held)
+        left = (STRENGTH + DISCOUNT * totals.parent_tables) / (totals.words + 1)
+        return (ordered - DISCOUNT * held + left) / (STRENGTH + totals.parent_customers)
+
+    def sweep(self, totals: Totals, luck: np.random.Generator) -> None:
+        """Seat everyone anew, in all contexts and then in the parent restaurant."""
+        share, many = self.parent(totals), self.customers > 1
         elsewhere = np.maximum(totals.tables[self.context[many]] - self.tables[many], 0)
         self.tables[many] = seat(self.customers[many], share[self.word[many]], elsewhere, luck)
-        return share, held
-
-    def sums(self, common: np.ndarray, held: np.ndarray | None = None) -> pa.RecordBatch:
-        """This task's part of the totals."""
+        ordered = self.by_word(self.tables)
+        some = (ordered > 0) & ~self.common
+        elsewhere = np.maximum(totals.parent_tables - self.held[some], 0)
+        self.held[some] = seat(ordered[some], np.full(some.sum(), 1 / (totals.words + 1)), elsewhere, luck)
+
+    def likely(self, totals: Totals) -> np.ndarray:
+        """The probability of each pair's word in its context. ``totals`` must be those
+        of the present seating: only then do a context's words add up to 1."""
+        left = (STRENGTH + DISCOUNT * totals.tables[self.context]) * self.parent(totals)[self.word]
+        return (self.customers - DISCOUNT * self.tables + left) / (STRENGTH + totals.customers[self.context])
+
+    def sums(self, common: np.ndarray, sample: int = 0) -> pa.RecordBatch:
+        """This task's part of the totals of its present seating."""
         shared = np.isin(self.words, common)
         own, seen, ordered = ~shared, self.by_word(self.customers), self.by_word(self.tables)
-        held = np.minimum(ordered, 1) if held is None else held
         contexts = np.bincount(self.context, self.customers, minlength=CONTEXTS), np.bincount(self.context, self.tables, minlength=CONTEXTS)
         used = np.flatnonzero(contexts[0])
         columns = (
             np.concatenate([np.full(len(used), CONTEXT), np.full(shared.sum(), COMMON), [WORDS, PARENT]]),
             np.concatenate([used, self.words[shared].view(np.int64), [0, 0]]),
             np.concatenate([contexts[0][used], seen[shared], [seen[own].sum(), ordered[own].sum()]]),
-            np.concatenate([contexts[1][used], ordered[shared], [(seen[own] > 0).sum(), held[own].sum()]]),
+            np.concatenate([contexts[1][used], ordered[shared], [(seen[own] > 0).sum(), self.held[own].sum()]]),
         )
-        return pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, (int, int, float, float))], ["kind", "key", "a", "b"])
+        typed = [pa.array(c.astype(k)) for c, k in zip(columns, (int, int, float, float))]
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), sample)), *typed], SUMS)
 
 
-def total(sums: DataFrame, common: np.ndarray) -> Totals:
-    rows = sums.groupBy("kind", "key").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()
-    kind, key, a, b = (np.asarray(rows[c]) for c in ("kind", "key", "a", "b"))
+def totals_of(sums: DataFrame, common: np.ndarray, samples: int = 1) -> list[Totals]:
+    """The totals of each sample's seating."""
+    rows = sums.groupBy(*SUMS[:3]).agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()
+    columns = [np.asarray(rows[c]) for c in SUMS]
+    return [total(*(c[columns[0] == i] for c in columns[1:]), common) for i in range(samples)]
+
+
+def total(kind: np.ndarray, key: np.ndarray, a: np.ndarray, b: np.ndarray, common: np.ndarray) -> Totals:
     customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
     customers[key[kind == CONTEXT]], tables[key[kind == CONTEXT]] = a[kind == CONTEXT], b[kind == CONTEXT]
     seen, ordered = np.zeros(len(common)), np.zeros(len(common))
     at = np.searchsorted(common, key[kind == COMMON].view(np.uint64))
     seen[at], ordered[at] = a[kind == COMMON], b[kind == COMMON]
-    some = (seen > 0).sum()  # a common word has one table or more in the parent; one is a close enough count
+    some = (seen > 0).sum()  # each common word has a single table in the parent
     return Totals(
         customers, tables, common, seen, ordered,
         a[kind == WORDS].sum() + seen.sum(), b[kind == WORDS].sum() + some,
@@ -258,7 +265,7 @@ def total(sums: DataFrame, common: np.ndarray) -> Totals:
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", burn_in: int = 2, samples: int = 3, seed: int = 1
+    docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", burn_in: int = 1, samples: int = 3, seed: int = 1
 ) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_tokens`` (words and the end
     of the text), ``n_known`` (those seen in learning), ``train_tokens`` (in
@@ -278,24 +285,34 @@ def score_texts(
     place = F.when(F.col("part") < 0, F.xxhash64("batch")).otherwise(F.col("part"))
     common = common_words(rows.select("text"), parts)
     packed = materialize(rows.mapInArrow(deal(parts, common), PACKED).repartition(parts // 4, place))
-    sums = "kind bigint, key bigint, a double, b double"
+    sums = "sample bigint, kind bigint, key bigint, a double, b double"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield Share(batches).sums(common)
 
-    totals = total(packed.mapInArrow(count, sums), common)
+    (unseated,) = totals_of(packed.mapInArrow(count, sums), common)
 
-    def luck() -> np.random.Generator:
-        return np.random.default_rng([seed, TaskContext.get().partitionId()])
+    def settle(batches: Iterator[pa.RecordBatch]) -> tuple[Share, np.random.Generator]:
+        """A task's words after burning in. Chance is the same in every pass, so each
+        pass takes up the seating where the one before left it."""
+        own, chance = Share(batches), np.random.default_rng([seed, TaskContext.get().partitionId()])
+        own.adopt(unseated)
+        for _ in range(burn_in):
+            own.sweep(unseated, chance)
+        return own, chance
 
     def burn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, chance = Share(batches), luck()
-        own.adopt(totals)
-        for _ in range(burn_in):
-            _, held = own.sweep(totals, chance)
-        yield own.sums(common, held)
+        yield settle(batches)[0].sums(common)
+
+    settled = totals_of(packed.mapInArrow(burn, sums), common)[0] if burn_in else unseated
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, chance = settle(batches)
+        for sample in range(samples):
+            own.sweep(settled, chance)
+            yield own.sums(common, sample)
 
-    settled = total(packed.mapInArrow(burn, sums), common) if burn_in else totals
+    drawn = totals_of(packed.mapInArrow(draw, sums), common, samples)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple[int, bytes]] = []
@@ -305,13 +322,11 @@ def score_texts(
                 kept.extend((b, d) for b, p, d in zip(batch["batch"].to_pylist(), batch["part"].to_pylist(), batch["data"].to_pylist()) if p < 0)
                 yield batch
 
-        own, chance = Share(passed()), luck()
-        own.adopt(settled)
+        own, chance = settle(passed())
         likely = np.zeros(len(own.word))
-        for _ in range(samples):
-            share, _ = own.sweep(settled, chance)
-            left = (STRENGTH + DISCOUNT * settled.tables[own.context]) * share[own.word]
-            likely += (own.customers - DISCOUNT * own.tables + left) / (STRENGTH + settled.customers[own.context]) / samples
+        for totals in drawn:
+            own.sweep(settled, chance)
+            likely += own.likely(totals) / samples
         base = np.log10((own.seen + 0.1) / (settled.tokens + 0.1 * (settled.words + 1)))
         docs, which = np.unique(own.doc, return_inverse=True)
         by_doc = lambda values: np.bincount(which, values[own.pair], minlength=len(docs))

@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import functions as F
 
@@ -188,3 +190,31 @@ def test_seatings_match_the_exact_distribution():
     n = 200_000
     drawn = pitman_yor.seat(np.full(n, 4.0), np.full(n, share), np.full(n, float(others)), np.random.default_rng(1))
     assert abs(drawn.mean() - exact) < 0.03
+
+
+def test_words_of_a_context_add_up_to_one(spark, monkeypatch):
+    rnd = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(25)]
+    texts = [" ".join(rnd.choices(vocabulary, [1 / (i + 1) for i in range(25)], k=rnd.randint(0, 30))) for _ in range(300)]
+    monkeypatch.setattr(pitman_yor, "TaskContext", type("Task", (), {"get": lambda: type("Got", (), {"partitionId": lambda self: 0})()}))
+    docs = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts, "held_out": [i % 5 == 0 for i in range(300)]})
+    frequent = np.array([xxhash.xxh3_64_intdigest(b"w0")], dtype=np.uint64)
+    packed = list(pitman_yor.deal(3, frequent)(iter([docs])))
+    tasks = [pitman_yor.Share(iter([b.filter(pa.compute.equal(b["part"], p)) for b in packed])) for p in range(3)]
+    frame = lambda: spark.createDataFrame(pa.Table.from_batches([t.sums(frequent) for t in tasks]))
+    (totals,) = pitman_yor.totals_of(frame(), frequent)
+    luck = np.random.default_rng(0)
+    for task in tasks:
+        task.adopt(totals)
+    for _ in range(3):
+        for task in tasks:
+            task.sweep(totals, luck)
+        (totals,) = pitman_yor.totals_of(frame(), frequent)
+    shares = {w: p for t in tasks for w, p in zip(t.words.tolist(), t.parent(totals))}
+    unknown = (pitman_yor.STRENGTH + pitman_yor.DISCOUNT * totals.parent_tables) / (totals.words + 1) / (pitman_yor.STRENGTH + totals.parent_customers)
+    assert abs(sum(shares.values()) + unknown - 1) < 1e-9
+    for context in np.flatnonzero(totals.customers):
+        likely = {w: p for t in tasks for w, c, p in zip(t.words[t.word].tolist(), t.context, t.likely(totals)) if c == context}
+        new = (pitman_yor.STRENGTH + pitman_yor.DISCOUNT * totals.tables[context]) / (pitman_yor.STRENGTH + totals.customers[context])
+        rest = sum(p for w, p in shares.items() if w not in likely) + unknown
+        assert abs(sum(likely.values()) + new * rest - 1) < 1e-9
