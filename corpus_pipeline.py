@@ -30,10 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id,
-    once if its row is repeated. Rows without an id stay, one for each text."""
+    once if its row is repeated. Rows that share an id are told apart by their
+    texts. Rows without an id stay, one for each text."""
     groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.NEAR_BITS)
-    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    copies = groups.filter("doc_id <> component_id").groupBy("doc_id").agg(F.collect_set("fingerprint").alias("_copies"))
+    # Only texts whose id names a copy have their fingerprint looked at again.
+    own = simhash.fingerprint(queries.SHINGLE_WORDS)(F.when(F.col("_copies").isNotNull(), F.col("text")))
+    kept = docs.join(copies, "doc_id", "left").withColumn("_own", own)
+    kept = kept.filter(F.col("_copies").isNull() | ~F.array_contains("_copies", F.col("_own")))
+    return kept.select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
