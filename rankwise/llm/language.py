@@ -9,12 +9,12 @@ clearly further from its nearest centroid than texts of that kind are is rejecte
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from rankwise.session import materialize
 
 SLOTS = 1 << 14  # entries of a vector; letter groups share them by hash
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")  # no fractions, raised numbers or Roman numeral signs
 #: Bytes of UTF-8 text: ASCII letters and all others stay, the rest is a space.
 PLAIN = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint32)
 
@@ -76,12 +76,18 @@ class Languages(NamedTuple):
 
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id", per_language: int = 500, centroids: int = 4) -> Languages:
     """Fit on at most ``per_language`` labelled texts of each language, picked
-    by a hash of ``order``; rows without a label or letters are left out."""
-    picked = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    by a hash of ``order``; rows without a label or letters are left out. Rows that
+    share a picked id and language are all used. Hashes beyond the range in which a language has some four times as
+    many texts go before any are compared, so a common one sends no more than a
+    rare one."""
+    picked = Window.partitionBy("lang").orderBy("at", "id")
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(order).alias("id"))
     known = known.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = known.select("id", "lang").withColumn("n", F.row_number().over(picked)).filter(F.col("n") <= per_language)
-    sample = known.join(chosen.select("id", "lang"), ["id", "lang"])
+    near = known.groupBy("lang").agg((4.0 * per_language / F.count("*")).alias("near"))
+    at = F.xxhash64("id") / F.lit(2.0**64) + 0.5  # even between 0 and 1
+    placed = known.select("id", "lang").join(near, "lang").withColumn("at", at).filter(F.col("at") <= F.col("near"))
+    chosen = placed.distinct().withColumn("n", F.row_number().over(picked)).filter(F.col("n") <= per_language)
+    sample = known.join(F.broadcast(chosen.select("id", "lang")), ["id", "lang"])  # per_language ids a language
 
     @F.arrow_udf("struct<slots: array<int>, counts: array<int>>")
     def counted(texts: pa.Array) -> pa.Array:

@@ -106,7 +106,7 @@ def test_language_of_held_out_and_odd_texts(spark):
     learned = language.learn(docs.filter("doc_id < 70"))
     got = docs.filter("doc_id >= 70").withColumn("found", language.identify(learned, "text")).collect()
     assert np.mean([r["found"]["lang"] == r["lang"] for r in got]) > 0.98 and all(r["found"]["accepted"] for r in got)
-    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("Привет как дела сегодня",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 !? ½ ² Ⅷ",), ("Привет как дела сегодня",)], "text string")
     found = [tuple(r["f"]) for r in odd.select(language.identify(learned, "text").alias("f")).collect()]
     assert found[:3] == [("und", 0.0, False)] * 3 and not found[3][2]
     nothing = language.learn(docs.limit(0))
