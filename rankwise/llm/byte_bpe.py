@@ -171,8 +171,6 @@ class Codec:
                 packed = [bpe.encode(t.as_py() or "") for t in texts]
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
-            bpe.pieces.forget()
-            bpe.words.forget()
 
         return encode(text)
 

@@ -83,8 +83,6 @@ class packed_ids:
         words = tokenizer(self.tokenizer_json)
         for texts in in_slices(batches):
             yield pa.array([words.encode(t.as_py() or "") + self.end for t in texts], pa.binary())
-        words.pieces.forget()
-        words.words.forget()
 
     def __call__(self, text: Column | str) -> Column:
         slices = self.slices
