@@ -91,7 +91,9 @@ def read_yearly_sheets(
         raise ValueError("no sheets given")
     if missing := [f"{year}: {path}" for year, path in sheets.items() if not path_exists(spark, path)]:
         raise FileNotFoundError(f"no sheet for {', '.join(missing)}")
-    opts = CSV_OPTIONS | {"inferSchema": "false"} | options
+    # Cells without anything between commas read as this mark, which no one
+    # types, and so as null; quoted ones read as empty text.
+    opts = CSV_OPTIONS | {"inferSchema": "false", "nullValue": "\0"} | options
     frames = []
     for year, path in sheets.items():
         df = as_text(spark.read.format(fmt).options(**opts).load(path))
