@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rankwise.functions.text import clean_offer_text as clean_text_expr
 from rankwise.functions.text import parse_cutoff, strip_ws
+from rankwise.operators import forecast, sheet_faults
 from rankwise.operators import prepare as prep
 from rankwise.session import kept, materialize, new_path, stored
 from rankwise.sources.sheets import CATEGORY_CODES, KEY_COLUMNS, rank_column, read_cutoff_sheet, read_yearly_sheets
@@ -197,3 +198,29 @@ def offer_availability_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _kept_lines(spark, data_dir, []).withColumn("college", strip_ws("college"))
     offers = lines.groupBy("college", "branch", "location").agg(F.sort_array(F.collect_set("year")).alias("years"))
     return offers.withColumns({"first_year": F.col("years")[0], "last_year": F.element_at("years", -1)})
+
+
+def repair_sheet_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Restore colleges, branches and locations that lines lack from other lines of
+    the same course code. The repaired sheet, every line kept, is stored as Parquet
+    at ``path``, or in a new folder of the shared one. Returns what was missing and
+    what was known of it."""
+    raw = read_cutoff_sheet(spark, data_dir)
+    missing = materialize(sheet_faults.missing_names(raw))
+    stored(sheet_faults.repair_lines(raw, missing), path or new_path(spark, "repaired-sheet"))
+    return missing
+
+
+def suspect_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cutoffs that look mistyped beside the same course's other years."""
+    return sheet_faults.suspect_cutoffs(read_cutoff_sheet(spark, data_dir))
+
+
+def forecast_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of every course's cutoffs: for the latest year of the sheets, from
+    the years before it alone (horizon 'test'), and for the year after it ('next')."""
+    raw = read_cutoff_sheet(spark, data_dir)
+    latest = raw.agg(F.max("year")).first()[0]
+    horizons = [("test", raw.where(F.col("year") < latest)), ("next", raw)]
+    test, coming = [forecast.forecast_cutoffs(lines).select(F.lit(name).alias("horizon"), "*") for name, lines in horizons]
+    return test.unionByName(coming)

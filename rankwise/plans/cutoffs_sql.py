@@ -56,3 +56,32 @@ CUTOFF_PARSE_REPORT_SQL = (
     + " UNION ALL ".join(_parse_report_part(c) for c in CATEGORY_CODES)
     + ")"
 )
+
+_NAMES = ("college", "branch", "location")
+
+REPAIR_SHEET_LINES_SQL = (
+    "WITH cells AS ("
+    + " UNION ALL ".join(
+        f"SELECT year, cet_code, '{c}' AS column_name, nullif(trim({c}, {WS_SQL}), '') AS name FROM cutoff_sheet WHERE trim(cet_code, {WS_SQL}) <> ''"
+        for c in _NAMES
+    )
+    + """),
+names AS (SELECT cet_code, column_name, count(DISTINCT name) AS candidates, min(name) AS name FROM cells GROUP BY ALL)
+SELECT c.year, c.cet_code, c.column_name, count(*) AS lines, n.candidates, CASE WHEN n.candidates = 1 THEN n.name END AS value
+FROM cells c JOIN names n USING (cet_code, column_name) WHERE c.name IS NULL GROUP BY ALL"""
+)
+
+SUSPECT_CUTOFFS_SQL = (
+    "WITH cells AS ("
+    + " UNION ALL ".join(f"SELECT year, cet_code, '{c}' AS category, {parse_cell_sql(rank_column(c))} AS value FROM cutoff_sheet" for c in CATEGORY_CODES)
+    + """),
+known AS (SELECT * FROM cells WHERE value IS NOT NULL AND cet_code IS NOT NULL),
+judged AS (SELECT DISTINCT year, cet_code, category FROM known),
+expected AS (
+  SELECT j.year, cet_code, category, median(k.value) AS expected
+  FROM judged j JOIN known k USING (cet_code, category) WHERE k.year <> j.year
+  GROUP BY ALL HAVING count(DISTINCT k.year) > 1
+)
+SELECT year, cet_code, category, value, expected, count(*) AS lines FROM known JOIN expected USING (year, cet_code, category)
+WHERE 5 * value < expected OR value > 5 * expected GROUP BY ALL"""
+)

@@ -10,9 +10,10 @@ from rankwise.operators import chances
 from rankwise.operators import recommend as rec
 from rankwise.operators.batch import BatchAnswer, CutoffIndex, answer_from, answer_requests, explain_empty, index_cutoffs
 from rankwise.operators.prepare import prepare_cutoffs
+from rankwise.operators.reach import reach_courses as courses_in_reach
 from rankwise.operators.requests import parse_requests
 from rankwise.plans.cutoffs import prepared
-from rankwise.session import kept, new_path, stored
+from rankwise.session import kept, materialize, new_path, stored
 from rankwise.sources.sheets import KEY_COLUMNS, read_category_codes, read_cutoff_sheet, read_rank_requests
 
 # The sample question the single-applicant jobs answer: "with rank 25,000 in
@@ -147,3 +148,14 @@ def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = sheet.agg(F.max("year")).first()[0]
     answer = answer_requests(prepare_cutoffs(sheet.where(F.col("year") < latest)), requests, codes)
     return chances.backtest(_ranked(answer, requests, codes), chances.yearly_cutoffs(sheet.where(F.col("year") == latest)))
+
+
+def reach_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request that could be answered: up to ten courses whose average
+    cutoff is below the rank, though some past year would have admitted it."""
+    codes, requests = read_category_codes(spark, data_dir), read_rank_requests(spark, data_dir)
+    placed = request_status(spark, data_dir).where(F.col("status").isin("ok", "no_result")).select("request_id", F.col("chosen_location").alias("at"))
+    pattern = F.when(F.col("branch_pattern") != "", F.col("branch_pattern")).alias("pattern")
+    asks = materialize(parse_requests(requests, codes).select("request_id", "category", "rank", pattern).join(placed, "request_id"))
+    history = materialize(chances.yearly_cutoffs(read_cutoff_sheet(spark, data_dir)))
+    return courses_in_reach(cutoff_index(spark, data_dir), history, asks)

@@ -6,7 +6,7 @@ the bucketed Spark jobs."""
 from __future__ import annotations
 
 from rankwise.functions.text import WHITESPACE_CLASS
-from rankwise.plans.sqltext import WS_SQL, long_sql, parse_rank_sql, prepared_sql
+from rankwise.plans.sqltext import RANK_COLUMNS, WS_SQL, lines_sql, long_sql, parse_rank_sql, prepared_sql, strip_sql
 
 
 def wish_sql(expr: str) -> str:
@@ -126,3 +126,36 @@ b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY college, branch,
 SELECT CAST(0 AS BIGINT) AS request_id, CAST(position AS BIGINT) AS position, college, branch, location, cutoff AS Cutoff_Rank, cet_code
 FROM (SELECT *, row_number() OVER (ORDER BY cutoff, college, branch, location, cet_code) AS position FROM b)
 WHERE position <= 10"""
+
+REACH_COURSES_SQL = (
+    batch_ctes_sql()
+    + f""",
+lines AS ({lines_sql()}),
+yearly AS (
+  SELECT name, branch, location, cet_code, year, upper(replace(rank_column, 'cutoff_', '')) AS category, avg(cutoff) AS cutoff
+  FROM (UNPIVOT (SELECT * EXCLUDE (college, district), {strip_sql('college')} AS name FROM lines) ON {', '.join(RANK_COLUMNS[:-1])} INTO NAME rank_column VALUE cutoff)
+  GROUP BY ALL
+),
+courses AS (
+  SELECT *, {strip_sql('college')} AS name, max(cutoff) OVER (PARTITION BY category, {strip_sql('college')}, branch, location) AS top FROM long
+),
+near AS (
+  SELECT r.request_id, r.rank, c.*
+  FROM ready r JOIN courses c ON c.category = r.category AND c.top < r.rank
+  WHERE (r.lq IS NULL OR c.location = r.chosen) AND (r.bp IS NULL OR regexp_matches(lower(c.branch), r.bp))
+),
+tried AS (
+  SELECT n.request_id, n.name, n.college, n.branch, n.location, n.cet_code, n.cutoff, count(*) AS years,
+         count(*) FILTER (WHERE y.cutoff >= n.rank) AS admitted, max(y.year) FILTER (WHERE y.cutoff >= n.rank) AS last_admitted
+  FROM near n JOIN yearly y USING (category, name, branch, location, cet_code) GROUP BY ALL
+),
+offers AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id, name, branch, location ORDER BY cutoff DESC, college, cet_code) AS of_offer
+  FROM tried WHERE admitted > 0
+)
+SELECT * FROM (
+  SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY cutoff DESC, college, branch, location, cet_code) AS position,
+         college, branch, location, cet_code, cutoff AS Cutoff_Rank, years, admitted, last_admitted
+  FROM offers WHERE of_offer = 1)
+WHERE position <= 10"""
+)

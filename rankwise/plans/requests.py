@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankwise.functions.similarity import similarity_pairs
+from rankwise.functions.text import NOT_SPECIFIED
 from rankwise.operators import requests as rq
 from rankwise.operators.batch import location_maxima, match_locations as match_eligible_locations
 from rankwise.operators.ranking import suffix_totals
 from rankwise.operators.recommend import long_cutoffs
+from rankwise.operators.spelling import correct_wishes
 from rankwise.plans.cutoffs import prepared
 from rankwise.plans.recommend import batch_answer
 from rankwise.session import materialize, new_path, stored
@@ -52,6 +54,13 @@ def location_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_pairs(wishes, locations).select("query", "location", F.col("score").cast("bigint"))
 
 
+def correct_location_wishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct location wish with its misspelled words corrected, and how
+    many requests typed it."""
+    known = prepared(spark, data_dir).select("location").where(F.col("location") != NOT_SPECIFIED).distinct()
+    return correct_wishes(rq.normalize_preferences(read_rank_requests(spark, data_dir)), known)
+
+
 def _long_and_maxima(spark: SparkSession, data_dir: str):
     long = materialize(long_cutoffs(prepared(spark, data_dir)))
     return long, materialize(location_maxima(long))

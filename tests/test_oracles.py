@@ -18,9 +18,12 @@ CASES = [
     ("sheet_inventory", cutoffs.sheet_inventory, csql.SHEET_INVENTORY_SQL),
     ("rejected_sheet_lines", cutoffs.rejected_sheet_lines, csql.REJECTED_SHEET_LINES_SQL),
     ("cutoff_parse_report", cutoffs.cutoff_parse_report, csql.CUTOFF_PARSE_REPORT_SQL),
+    ("repair_sheet_lines", cutoffs.repair_sheet_lines, csql.REPAIR_SHEET_LINES_SQL),
+    ("suspect_cutoffs", cutoffs.suspect_cutoffs, csql.SUSPECT_CUTOFFS_SQL),
     ("recommend_courses", recommend.recommend_courses, rsql.RECOMMEND_COURSES_SQL),
     ("recommend_batch", recommend.recommend_batch, rsql.RECOMMEND_BATCH_SQL),
     ("request_status", recommend.request_status, rsql.REQUEST_STATUS_SQL),
+    ("reach_courses", recommend.reach_courses, rsql.REACH_COURSES_SQL),
     ("eligible_offer_counts", requests.eligible_offer_counts, qsql.ELIGIBLE_OFFER_COUNTS_SQL),
     ("eligible_locations", requests.eligible_locations, qsql.ELIGIBLE_LOCATIONS_SQL),
 ]
