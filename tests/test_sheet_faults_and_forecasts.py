@@ -59,7 +59,7 @@ def test_wishes_are_corrected_as_by_comparing_all_words(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcé") for _ in range(rng.randint(1, 9)))
     known = {word() for _ in range(40)} | {"varunapura", "rural"}
-    typed = [" ".join(word() for _ in range(rng.randint(1, 4))) for _ in range(150)] + ["varunpura  ruarl varunpura", "", "x" * 50_000, "rura"]
+    typed = [" ".join(word() for _ in range(rng.randint(1, 4))) for _ in range(150)] + ["varunpura  rurel varunpura", "", "x" * 50_000, "rura"]
     expected = {}
     for wish in typed:
         fixed = []
