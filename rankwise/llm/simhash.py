@@ -66,7 +66,9 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, column: str = "finger
     # Equal segments share all their variants, of which the first is enough.
     segment = F.element_at(F.array(*map(_signed, segments)), F.floor(F.col("bit") / width).cast("int") + 1)
     once = (F.col("bit") % width == 0) | (F.col("a").bitwiseXOR(F.col("b")).bitwiseAND(segment) != 0)
-    return index.join(other, alike & near & once).select("a", "b").distinct()
+    # The index has 64 rows for each fingerprint, many more than Spark expects of it,
+    # so neither side may be sent whole to every executor.
+    return index.hint("merge").join(other, alike & near & once).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int, max_distance: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -57,6 +57,11 @@ def test_near_pairs_for_each_distance(spark):
         assert {tuple(r) for r in simhash.near_pairs(table, most).collect()} == expected
 
 
+def test_the_index_of_fingerprints_is_not_sent_whole_to_every_executor(spark, capsys):
+    simhash.near_pairs(spark.range(100).withColumnRenamed("id", "fingerprint"), 3).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 180)] + [(7, 7), (None, 3)]
     roots = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
