@@ -59,18 +59,20 @@ def suspect_cutoffs(raw: DataFrame) -> DataFrame:
     expect: (year, cet_code, category, value, expected, lines).
 
     ``expected`` is the exact median of the course's cells of the category in all
-    other years, of which there must be two at least. Equal cells are counted
-    before anything else, and only courses whose largest cutoff is over five
-    times their smallest are looked at closer."""
+    other years, of which there must be two at least. Only courses whose largest
+    cutoff is over five times their smallest are looked at closer, so the cells of
+    all others are neither laid out one by one nor shuffled."""
     codes = [code for code in CATEGORY_CODES if rank_column(code) in raw.columns]
     cells = raw.where(F.col("cet_code").isNotNull()).select("year", "cet_code", *[parse_cutoff(rank_column(code)).alias(code) for code in codes])
+    wide = [F.when((F.max(code) > MISTYPED * F.min(code)) | (F.min(code) < 0), F.lit(code)) for code in codes]
+    uneven = cells.groupBy("cet_code").agg(F.array_compact(F.array(*wide)).alias("uneven")).where(F.size("uneven") > 0)
     values = (
-        cells.unpivot(["year", "cet_code"], codes, "category", "value").where(F.col("value").isNotNull())
+        cells.join(uneven, "cet_code").unpivot(["year", "cet_code", "uneven"], codes, "category", "value")
+        .where(F.col("value").isNotNull() & F.array_contains("uneven", F.col("category")))
         .groupBy("cet_code", "category", "year", "value").agg(F.count(F.lit(1)).alias("lines"))
     )
     course = ["cet_code", "category"]
-    spread = values.groupBy(*course).agg(F.collect_set("year").alias("years"), F.min("value").alias("least"), F.max("value").alias("most"))
-    doubtful = spread.where((F.size("years") > 2) & ((F.col("most") > MISTYPED * F.col("least")) | (F.col("least") < 0)))
+    doubtful = values.groupBy(*course).agg(F.collect_set("year").alias("years")).where(F.size("years") > 2)
     judged = values.join(doubtful.select(*course, "years"), course)
     expected = (
         judged.select(*course, "value", "lines", F.explode(F.array_remove("years", F.col("year"))).alias("year"))
