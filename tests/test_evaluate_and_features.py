@@ -103,3 +103,14 @@ def test_incremental_refresh_equals_full(spark, scratch_dir):
     got = sorted(tuple(r) for r in refresh.current_cutoffs(spark, store, cols).collect())
     want = sorted(tuple(r) for r in prepare_cutoffs(raw, cols).select("college", "branch", "location", "cet_code", *cols).collect())
     assert got == want
+
+
+def test_stratified_split_does_not_deal_rows_out_by_label(spark, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        fx.stratified_split(spark.range(9).selectExpr("id", "id % 2 AS college"), "college").explain()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin [college" in capsys.readouterr().out
