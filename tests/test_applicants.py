@@ -9,6 +9,7 @@ from rankwise.functions.similarity import similarity_pairs
 from rankwise.operators import chances
 from rankwise.operators.batch import answer_from, explain_empty, index_cutoffs
 from rankwise.operators.prepare import prepare_cutoffs
+from rankwise.operators.recommend import recommend as recommend_one
 from rankwise.plans import cutoffs, recommend, requests
 from rankwise.plans.cutoffs_sql import PREPARE_CUTOFFS_SQL
 from rankwise.sources.sheets import CSV_OPTIONS, read_cutoff_sheet, read_yearly_sheets
@@ -48,6 +49,19 @@ def test_empty_answers_name_the_wish_in_the_way(spark):
     assert found == {1: ("no_result", 1, 1, 2), 2: ("invalid_pattern", 1, 0, 2), 3: ("no_location", 0, 1, 2), 4: ("no_result", 0, 0, 0)}
 
 
+def test_answers_run_on_over_ranges_of_cutoffs(spark):
+    """Many codes an offer, equal cutoffs and filters that leave few rows."""
+    lines = [("2019", f"C{i % 7}", ("civil", "mech", "civil design")[i % 3], f"Town{i % 2}", f"E{i:03}", str(100 * (i * 37 % 23))) for i in range(120)]
+    wishes = [(0, 0, None, None), (1, 750, "civil", None), (2, 750, "civil", "town1"), (3, 1500, None, "town0"), (4, 2150, "mech", None), (5, 1200.5, "design", "town0")]
+    prepared = prepare_cutoffs(sheet(spark, lines)).cache()
+    index = index_cutoffs(prepared, k=4, range_rows=9)
+    assert index.ranges > 9 and index.courses.count() == 120  # one row a course, whatever applicants filter by
+    found = answer_from(index, asked(spark, wishes), codes(spark)).results.orderBy("request_id", "position").collect()
+    for i, rank, branch, at in wishes:
+        alone = recommend_one(prepared, rank, "GM", branch=branch, location=at, k=4).drop("request_id").orderBy("position").collect()
+        assert [tuple(r)[1:] for r in found if r["request_id"] == i] == [tuple(r) for r in alone]
+
+
 def test_explanations_agree_with_eligible_offers(spark):
     explained = recommend.explain_empty_answers(spark, sf_dir("odd"))
     counted = requests.eligible_offer_counts(spark, sf_dir("odd"))
