@@ -98,7 +98,7 @@ class ByteBPE:
         self.single = {token[0]: rank for token, rank in self.merges.items() if len(token) == 1}
         self.pairs = {tuple(token): rank for token, rank in self.merges.items() if len(token) == 2}
         self.cut = regex.compile(PATTERN).findall
-        self.pieces, self.words = Recent(self.encode_piece), Recent(self.encode_word)
+        self.words = Recent(self.encode_word)
 
     def whole(self, piece: bytes) -> int:
         """The id of a pre-token that is a token, else -1."""
@@ -133,9 +133,12 @@ class ByteBPE:
         return array("I", [rank] if rank >= 0 else self.merge(raw)).tobytes()
 
     def encode_word(self, word: str) -> bytes:
+        """A word's pre-tokens are looked up in the table of words too: cut on its own, a
+        pre-token stays whole. A second table would hold most of them twice."""
         if word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
             return self.encode_piece(word)
-        return b"".join(map(self.pieces.__getitem__, self.cut(word)))
+        pieces = self.cut(word)
+        return self.encode_piece(word) if len(pieces) == 1 else b"".join(map(self.words.__getitem__, pieces))
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, WORDS.findall(text)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rankwise.llm import byte_bpe, orc_tokens, packing, word_tokens
+from rankwise.llm.recent import Recent
 from rankwise.session import new_path
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -45,6 +46,13 @@ def test_byte_bpe_equals_the_library_and_decodes_back(spark):
         assert bytes(row["back"]).decode() == (row["text"] or "")
 
 
+def test_byte_bpe_holds_each_looked_up_string_once():
+    bpe = byte_bpe.ByteBPE(byte_bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken")))
+    bpe.encode("la mañana, la mañana está aquí; está 12 mañana's")
+    held = [key for table in vars(bpe).values() if isinstance(table, Recent) for key in table]
+    assert " mañana" in held and len(held) == len(set(held))
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = [f"key {i}".encode() for i in range(5000)]
     number = byte_bpe.PerfectHash(keys)
