@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rankwise.session import materialize
 
-BUCKET_WIDTH = 256.0
+BUCKET_WIDTH = 8.0  # a query meets every distinct value of its bucket, so buckets are narrow
 
 
 def _bucket(c, width: float):
@@ -42,8 +42,9 @@ def suffix_totals(
     levels = max(1, int(top_bucket or 0).bit_length())
     top = (1 << levels) - 1
 
+    buckets = vals.groupBy(*keys, "u").agg(*[F.sum(w).alias(w) for w in weights])
     blocks = (
-        vals.select(*keys, "u", *weights, F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"))
+        buckets.select(*keys, "u", *weights, F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level"))
         .withColumn("block", F.expr("shiftright(u, level)"))
         .groupBy(*keys, "level", "block")
         .agg(*[F.sum(w).alias(w) for w in weights])

@@ -16,7 +16,7 @@ from rankwise.operators.spelling import correct_wishes
 from rankwise.plans.cutoffs import prepared
 from rankwise.plans.recommend import batch_answer
 from rankwise.session import materialize, new_path, stored
-from rankwise.sources.sheets import OFFER_COLUMNS, read_category_codes, read_rank_requests
+from rankwise.sources.sheets import KEY_COLUMNS, OFFER_COLUMNS, read_category_codes, read_rank_requests
 
 NO_RESULT_MESSAGE = "No courses found matching your criteria."
 
@@ -61,15 +61,10 @@ def correct_location_wishes(spark: SparkSession, data_dir: str) -> DataFrame:
     return correct_wishes(rq.normalize_preferences(read_rank_requests(spark, data_dir)), known)
 
 
-def _long_and_maxima(spark: SparkSession, data_dir: str):
-    long = materialize(long_cutoffs(prepared(spark, data_dir)))
-    return long, materialize(location_maxima(long))
-
-
 def match_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid request with a location wish: eligible locations that match
     the wish, with their score."""
-    _, locmax = _long_and_maxima(spark, data_dir)
+    locmax = materialize(location_maxima(long_cutoffs(prepared(spark, data_dir))))
     return match_eligible_locations(_valid_requests(spark, data_dir), locmax).select(
         "request_id", "location", F.col("score").cast("bigint")
     )
@@ -106,11 +101,11 @@ def eligible_offer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An offer qualifies when its largest cutoff reaches the rank, a code when
     its own cutoff does; both become "count of values >= rank" lookups."""
-    long, _ = _long_and_maxima(spark, data_dir)
-    codes = long.select("category", F.col("cutoff").alias("value"), F.lit(1).alias("codes"), F.lit(0).alias("offers"))
-    offers = long.groupBy("category", *OFFER_COLUMNS).agg(F.max("cutoff").alias("value")).select(
-        "category", "value", F.lit(0).alias("codes"), F.lit(1).alias("offers")
-    )
+    courses = prepared(spark, data_dir)
+    ranks = [c for c in courses.columns if c not in KEY_COLUMNS]
+    largest = courses.groupBy(*OFFER_COLUMNS).agg(F.min("cet_code").alias("cet_code"), *[F.max(c).alias(c) for c in ranks])
+    codes = long_cutoffs(courses).select("category", F.col("cutoff").alias("value"), F.lit(1).alias("codes"), F.lit(0).alias("offers"))
+    offers = long_cutoffs(largest).select("category", F.col("cutoff").alias("value"), F.lit(0).alias("codes"), F.lit(1).alias("offers"))
     valid = _valid_requests(spark, data_dir).select(F.col("request_id").alias("query_id"), "category", "rank")
     counts = suffix_totals(codes.unionByName(offers), valid, ["category"], ["offers", "codes"])
     return counts.select(F.col("query_id").alias("request_id"), "offers", "codes")
