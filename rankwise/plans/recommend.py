@@ -146,7 +146,9 @@ def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     codes, requests = read_category_codes(spark, data_dir), read_rank_requests(spark, data_dir)
     sheet = read_cutoff_sheet(spark, data_dir)
     latest = sheet.agg(F.max("year")).first()[0]
-    answer = answer_requests(prepare_cutoffs(sheet.where(F.col("year") < latest)), requests, codes)
+    # The index reads the earlier years' cutoffs several times.
+    earlier = stored(prepare_cutoffs(sheet.where(F.col("year") < latest)), new_path(spark, "earlier-cutoffs"))
+    answer = answer_requests(earlier, requests, codes)
     return chances.backtest(_ranked(answer, requests, codes), chances.yearly_cutoffs(sheet.where(F.col("year") == latest)))
 
 

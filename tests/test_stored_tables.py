@@ -3,6 +3,7 @@ labels and ROC points. Hand-built rows are made up for the tests."""
 
 import random
 
+import pytest
 from conftest import sf_dir
 from pyspark.sql import functions as F
 
@@ -26,6 +27,25 @@ def test_jobs_store_their_tables(spark, scratch_dir):
         assert rows(spark.read.parquet(path)) == rows(returned)
 
 
+def test_prepared_cutoffs_are_stored_by_column(spark):
+    files = cutoffs.prepared(spark, sf_dir("sf0.001")).inputFiles()
+    assert files and all("/prepared-" in file and file.endswith(".parquet") for file in files)
+
+
+def test_backtest_prepares_earlier_years_once(spark, monkeypatch):
+    class Asked(Exception):
+        pass
+
+    def answer(earlier, requests, codes):
+        raise Asked(earlier.inputFiles())
+
+    monkeypatch.setattr(recommend, "answer_requests", answer)
+    with pytest.raises(Asked) as asked:
+        recommend.backtest_recommendations(spark, sf_dir("sf0.001"))
+    files = asked.value.args[0]
+    assert files and all("/earlier-cutoffs-" in file for file in files)
+
+
 def test_rejected_lines_are_kept(spark, scratch_dir):
     counts = cutoffs.rejected_sheet_lines(spark, sf_dir("odd"), f"{scratch_dir}/lines")
     kept = spark.read.parquet(f"{scratch_dir}/lines")
