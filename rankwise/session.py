@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within it, a query's shuffle files go as soon as the query has ended. Otherwise
+    they stay on disk until the driver happens to collect its garbage, and those
+    of a chain of stored tables add up."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path``, which must not exist yet, and
     return the table as read from there."""
-    df.write.parquet(path)
+    with brief_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -73,7 +89,8 @@ def materialize(df: DataFrame) -> DataFrame:
     shared folder, so a lost executor costs no recomputation and values that
     depend on the order of rows stay as they are."""
     shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with brief_shuffles(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)  # a new query, as the setting holds for those made under it
 
 
 def files_version(spark: SparkSession, path: str) -> tuple:

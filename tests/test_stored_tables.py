@@ -2,6 +2,7 @@
 labels and ROC points. Hand-built rows are made up for the tests."""
 
 import random
+import time
 
 import pytest
 from conftest import sf_dir
@@ -11,6 +12,7 @@ from rankwise.operators import evaluate as ev
 from rankwise.operators import requests as rq
 from rankwise.operators.ranking import number_in_order
 from rankwise.plans import cutoffs, recommend, requests
+from rankwise.session import materialize, stored
 from rankwise.sources.sheets import read_rank_requests
 
 
@@ -89,3 +91,20 @@ def test_roc_area_equals_pair_counts(spark):
         good, bad = ([s for g, label, s in scored if (g, label) == (group, want)] for want in (1, 0))
         wins = sum((a > b) + (a == b) / 2 for a in good for b in bad)
         assert abs(area - wins / len(good) / len(bad)) < 1e-12
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, scratch_dir):
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffled():
+        found = files.getAllFiles()
+        return {found.apply(i).getName() for i in range(found.size()) if found.apply(i).getName().startswith("shuffle_")}
+
+    totals = spark.range(1000).repartition(4).groupBy((F.col("id") % 7).alias("k")).agg(F.sum("id").alias("total"))
+    before = shuffled()
+    kept = [stored(totals, f"{scratch_dir}/totals"), materialize(totals)]
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:  # files are removed in the background
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert rows(kept[0]) == rows(kept[1]) == rows(totals)
