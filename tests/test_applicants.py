@@ -85,6 +85,11 @@ def test_chances_and_outcome_by_year(spark):
     assert [tuple(r) for r in chances.backtest(courses, latest).collect()] == [("GM", 2, 3, 2, 1, 1, 0.5)]
 
 
+def test_lines_of_a_course_are_shuffled_once(spark):
+    history = chances.yearly_cutoffs(sheet(spark, [("2019", "A", "b", "X", "E1", "100"), ("2020", "A", "b", "X", "E1", "300")]))
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") == 1
+
+
 def test_backtest_needs_an_earlier_year(spark, scratch_dir):
     lines = read_cutoff_sheet(spark, sf_dir("sf0.001"))
     for years, some in ((["2019"], False), (["2019", "2020"], True)):
