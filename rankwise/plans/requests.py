@@ -179,7 +179,8 @@ def format_messages(results: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("cet_code"),
         cutoff,
     )
-    msgs = results.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("position", line.alias("line")))).alias("ls"))
+    # Rows come in order of courses, so names repeat and take little room in the shuffle.
+    msgs = results.repartition("request_id").groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("position", line.alias("line")))).alias("ls"))
     msgs = msgs.select("request_id", F.array_join(F.transform("ls", lambda x: x["line"]), "\n").alias("message"))
     return (
         rq.distinct_requests(requests).select("request_id")

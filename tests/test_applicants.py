@@ -90,6 +90,13 @@ def test_lines_of_a_course_are_shuffled_once(spark):
     assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") == 1
 
 
+def test_messages_shuffle_whole_rows(spark):
+    """Lists of lines built before the shuffle would mix courses and take more room."""
+    answers = spark.createDataFrame([(1, 1, "A", "b", "X", 100.0, "E1")], "request_id long, position long, college string, branch string, location string, Cutoff_Rank double, cet_code string")
+    plan = requests.format_messages(answers, asked(spark, [(1, 90, None, None)]))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_collect_list" in plan and plan.index("partial_collect_list") < plan.rindex("Exchange hashpartitioning(request_id")
+
+
 def test_backtest_needs_an_earlier_year(spark, scratch_dir):
     lines = read_cutoff_sheet(spark, sf_dir("sf0.001"))
     for years, some in ((["2019"], False), (["2019", "2020"], True)):
