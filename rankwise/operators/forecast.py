@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from rankwise.operators.chances import yearly_cutoffs
 from rankwise.operators.prepare import clean_lines, reject_reason
 from rankwise.functions.text import strip_ws
+from rankwise.session import new_path, stored
 from rankwise.sources.sheets import KEY_COLUMNS
 
 PRIOR_YEARS = 3  # the product counts as much as so many years of the course's own
 
 
-def _middle(column: str) -> F.Column:
+def _middle(column: F.Column | str) -> F.Column:
     """Median over many rows in bounded memory, off by a ten-thousandth of them at
     most."""
     return F.percentile_approx(column, 0.5, 10_000)
@@ -38,17 +39,29 @@ def forecast_cutoffs(raw: DataFrame, prior_years: float = PRIOR_YEARS) -> DataFr
         *KEY_COLUMNS, "category", F.size("cutoffs").alias("years"),
         F.expr("(cutoffs[(size(cutoffs) - 1) div 2] + cutoffs[size(cutoffs) div 2]) / 2").alias("usual"),
     )
-    # One row for each of the 24 categories.
-    levels = own.groupBy("category").agg(_middle("usual").alias("level"))
-    relative = F.when(F.col("level") > 0, F.col("usual") / F.col("level"))
-    strengths = own.join(F.broadcast(levels), "category").groupBy(*KEY_COLUMNS).agg(F.median(relative).alias("strength"))
-    rated = own.join(strengths, list(KEY_COLUMNS)).withColumn("factor", F.when(F.col("strength") > 0, F.col("usual") / F.col("strength")))
-    factors = levels.join(rated.groupBy("category").agg(_middle("factor").alias("factor")), "category")
-
     lines = clean_lines(raw, []).where(reject_reason().isNull()).withColumn("college", strip_ws("college"))
-    table = factors.agg(F.collect_list(F.struct("category", "level", "factor")).alias("categories"))  # one row
-    courses = lines.select(*KEY_COLUMNS).distinct().join(strengths, list(KEY_COLUMNS), "left")
-    asked = courses.join(F.broadcast(table), F.lit(True)).select(*KEY_COLUMNS, "strength", F.inline("categories"))
+    # One row for each course, stored, as the medians below read it several times.
+    known = own.groupBy(*KEY_COLUMNS).agg(F.collect_list(F.struct("category", "years", "usual")).alias("own"))
+    courses = lines.select(*KEY_COLUMNS).distinct().join(known, list(KEY_COLUMNS), "left")
+    courses = stored(courses, new_path(raw.sparkSession, "usual-cutoffs"))
+
+    # A row for each of the 24 categories, and the same as one row.
+    levels = courses.select(F.inline("own")).groupBy("category").agg(_middle("usual").alias("level"))
+    by_category = levels.agg(F.map_from_entries(F.collect_list(F.struct("category", "level"))).alias("levels"))
+
+    def relative(cell: F.Column) -> F.Column:
+        level = F.try_element_at("levels", cell["category"])
+        return F.when(level > 0, cell["usual"] / level)
+
+    ordered = courses.join(F.broadcast(by_category), F.lit(True)).withColumn("_r", F.array_sort(F.filter(F.transform("own", relative), F.isnotnull)))
+    middle = F.expr("(_r[(size(_r) - 1) div 2] + _r[size(_r) div 2]) / 2")
+    rated = ordered.select(*KEY_COLUMNS, "own", F.when(F.size("_r") > 0, middle).alias("strength"))
+    factor = F.when(F.col("strength") > 0, F.col("usual") / F.col("strength"))
+    factors = rated.select("strength", F.inline("own")).groupBy("category").agg(_middle(factor).alias("factor"))
+    table = levels.join(factors, "category").agg(F.collect_list(F.struct("category", "level", "factor")).alias("categories"))  # one row
+
+    asked = rated.join(F.broadcast(table), F.lit(True)).select(*KEY_COLUMNS, "own", "strength", F.inline("categories"))
+    cell = F.get(F.filter("own", lambda cell: cell["category"] == F.col("category")), F.lit(0))
     product = F.coalesce(F.col("strength") * F.col("factor"), F.col("level"))
-    blend = (F.col("years") * F.col("usual") + prior_years * product) / (F.col("years") + prior_years)
-    return asked.join(own, [*KEY_COLUMNS, "category"], "left").select(*KEY_COLUMNS, "category", F.coalesce(blend, product).alias("forecast"))
+    blend = (cell["years"] * cell["usual"] + prior_years * product) / (cell["years"] + prior_years)
+    return asked.select(*KEY_COLUMNS, "category", F.coalesce(blend, product).alias("forecast"))

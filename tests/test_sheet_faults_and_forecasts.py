@@ -110,3 +110,12 @@ def test_courses_just_out_of_reach(spark):
         got.setdefault(r["request_id"], []).append((r["cet_code"], r["years"], r["admitted"], r["last_admitted"]))
     a, b = ("E1", 2, 1, "2020"), ("E2", 2, 1, "2020")
     assert got == {3: [a], 4: [a], 5: [a, b], 6: [a, b], 7: [a], 8: [a]}
+
+
+def test_forecasts_read_each_course_from_one_stored_row(spark):
+    names = "year string, college string, branch string, location string, cet_code string, cutoff_gm string, cutoff_1g string"
+    raw = spark.createDataFrame([("2019", "A", "b", "X", "E1", "100", "300"), ("2020", "A", "b", "X", "E1", "200", None), ("2020", "B", "b", "X", "E2", None, None)], names)
+    forecasts = forecast_cutoffs(raw)
+    assert "hashpartitioning(college" not in forecasts._jdf.queryExecution().executedPlan().toString()
+    got = {(r["cet_code"], r["category"]): r["forecast"] for r in forecasts.collect()}
+    assert got == {("E1", "GM"): 150.0, ("E1", "1G"): 300.0, ("E2", "GM"): 150.0, ("E2", "1G"): 300.0}
